@@ -52,3 +52,33 @@ def top_k_per_group(
         F.col("rank") <= k
     )
     return ranked
+
+
+def with_positions(df: DataFrame, order: list[Column], pos_col: str = "pos") -> DataFrame:
+    """``df`` in ``order`` with a 1-based position column, without one-task windows.
+
+    The sort range-partitions the rows; the sorted rows are checkpointed so the
+    partition layout is fixed, each partition's row count gives its offset
+    (one small row per partition), and a row's position is its partition's
+    offset plus its place inside the partition.
+    """
+    from sonora.session import cut_lineage
+
+    sorted_rows = cut_lineage(
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row_id", F.monotonically_increasing_id())
+    )
+    sizes = sorted_rows.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first")
+    )
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    )
+    joined = sorted_rows.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
+    pos = (F.col("_offset") + (F.col("_row_id") - F.col("_first")) + 1).cast("bigint")
+    return joined.select(pos.alias(pos_col), *df.columns)

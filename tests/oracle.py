@@ -21,10 +21,8 @@ def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
@@ -36,7 +34,7 @@ def _key(row):
 
 def normalized(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in r))
 
 
 def assert_same(df, base_dir: str, sql: str, tol: float = 1e-6) -> None:
