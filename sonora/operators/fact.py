@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonora.functions.lists import credit_pieces
-from sonora.schemas import ARTIST_RENAMES, FACT_COLUMNS, TRACK_COLUMNS, TRACK_RENAMES
+from sonora.schemas import ARTIST_COLUMNS, ARTIST_RENAMES, FACT_COLUMNS, TRACK_COLUMNS, TRACK_RENAMES
 
 FACT_NAMES = [c for c, _ in FACT_COLUMNS]
 
@@ -45,18 +45,33 @@ def prefixed_artists(artists: DataFrame) -> DataFrame:
     return artists.withColumnsRenamed(ARTIST_RENAMES)
 
 
-def build_fact(tracks: DataFrame, artists: DataFrame, fill_followers: bool = True) -> DataFrame:
+def build_fact(
+    tracks: DataFrame,
+    artists: DataFrame,
+    fill_followers: bool = True,
+    within: str | None = None,
+) -> DataFrame:
     """The 23-column fact table from raw tracks and artists.
 
     ``fill_followers=False`` keeps followers as stored, for profiling the fill.
+    ``within`` names a column both inputs carry (such as an extract month):
+    credits then only match artists with the same value, and the column leads
+    the output, so many snapshots build in one join.
     """
     track_cols = [TRACK_RENAMES.get(c, c) for c, _ in TRACK_COLUMNS if c not in ("artists", "id_artists")]
-    credits = explode_credits(prefixed_tracks(tracks).select(*track_cols, "id_artists"), "credit")
-    arts = prefixed_artists(artists).select(*[ARTIST_RENAMES.get(c, c) for c in artists.columns])
-    joined = credits.join(arts, credits["credit"] == arts["artist_id"], "inner")
+    extra = [within] if within else []
+    credits = explode_credits(prefixed_tracks(tracks).select(*extra, *track_cols, "id_artists"), "credit")
+    artist_cols = [ARTIST_RENAMES.get(c, c) for c, _ in ARTIST_COLUMNS]
+    arts = prefixed_artists(artists).select(
+        *[F.col(within).alias("_within")] if within else [], *artist_cols
+    )
+    cond = credits["credit"] == arts["artist_id"]
+    if within:
+        cond = cond & (credits[within] == arts["_within"])
+    joined = credits.join(arts, cond, "inner")
     followers = F.col("followers")
     if fill_followers:
         followers = F.when(followers.isNull() | F.isnan(followers), F.lit(0.0)).otherwise(followers)
     return joined.select(
-        *[followers.alias("followers") if c == "followers" else F.col(c) for c in FACT_NAMES]
+        *extra, *[followers.alias("followers") if c == "followers" else F.col(c) for c in FACT_NAMES]
     )
