@@ -57,8 +57,10 @@ MOST_POPULAR_TRACK_PER_ARTIST_SQL = """
 WITH pairs AS (
     SELECT artist_id, track_id, max(track_popularity) AS p FROM ({fact}) GROUP BY 1, 2
 )
-SELECT artist_id, arg_min(track_id, (-p, track_id)) AS track_id, max(p)::BIGINT AS track_popularity
-FROM pairs WHERE p IS NOT NULL GROUP BY artist_id
+SELECT artist_id, track_id, p::BIGINT AS track_popularity FROM (
+    SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY p DESC, track_id) AS rn
+    FROM pairs WHERE p IS NOT NULL
+) WHERE rn = 1
 """
 
 # DuckDB SQL: per credited artist its catalog statistics.

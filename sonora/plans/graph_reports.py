@@ -82,8 +82,9 @@ TOP_COLLABORATOR_PER_ARTIST_SQL = f"""
 WITH p AS ({COLLABORATION_PAIRS_SQL}),
 b AS (SELECT artist_a AS artist_id, artist_b AS partner, tracks FROM p
       UNION ALL SELECT artist_b, artist_a, tracks FROM p)
-SELECT artist_id, arg_min(partner, (-tracks, partner)) AS collaborator_id, max(tracks)::BIGINT AS shared_tracks
-FROM b GROUP BY artist_id
+SELECT artist_id, partner AS collaborator_id, tracks::BIGINT AS shared_tracks FROM (
+    SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY tracks DESC, partner) AS rn FROM b
+) WHERE rn = 1
 """
 
 
