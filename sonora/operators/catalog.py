@@ -87,7 +87,7 @@ def distinct_tracks(tracks: DataFrame) -> DataFrame:
     """One row per track id: popularity is the maximum over its rows, the rest from any row."""
     others = [c for c, _ in TRACK_COLUMNS if c not in ("id", "popularity")]
     return tracks.groupBy("id").agg(
-        F.max("popularity").alias("popularity"), *[F.first(c).alias(c) for c in others]
+        F.max("popularity").alias("popularity"), *[F.first(c, ignorenulls=True).alias(c) for c in others]
     )
 
 
