@@ -14,7 +14,7 @@ def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(base_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
