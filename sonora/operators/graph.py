@@ -98,8 +98,8 @@ def pagerank(
     if n == 0:
         return base.select("id", F.lit(0.0).alias("score"))
     ranks = cut_lineage(base.withColumn("score", F.lit(1.0 / n)))
+    dangling_mass = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling_mass = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
         contrib = (
             weighted.join(ranks.select("id", "score"), weighted["src"] == ranks["id"])
             .groupBy("dst")
@@ -116,7 +116,10 @@ def pagerank(
             )
         )
         updated = cut_lineage(updated)
-        worst = updated.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
+        worst, dangling_mass = updated.agg(
+            F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)),
+        ).first()
         ranks = updated.drop("old")
         if worst is not None and worst < tol:
             break

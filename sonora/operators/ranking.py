@@ -4,10 +4,9 @@
 TakeOrderedAndProject, which keeps k rows per partition and merges them, so no
 full sort or single-partition window runs over the input.
 
-``top_k_per_group`` ranks within groups (month, year, ...).  A group may hold a
-large share of all rows, so each group is first split into hash buckets of its
-entity; every bucket keeps its own best k, and only those few candidates per
-group meet in the final ranking window.
+``top_k_per_group`` ranks within groups (month, year, ...); Spark cuts each
+group to k rows inside every map task before the shuffle, so a hot group
+never reaches its reducer whole.
 """
 
 from __future__ import annotations
@@ -26,32 +25,15 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return ranked.select("rank", *df.columns)
 
 
-def top_k_per_group(
-    df: DataFrame,
-    group_cols: list[str],
-    order: list[Column],
-    k: int,
-    spread_col: str,
-    buckets: int = 64,
-) -> DataFrame:
+def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int) -> DataFrame:
     """The first k rows of each group by ``order``, with ``rank`` 1..k.
 
-    ``spread_col`` is the entity column whose hash splits a group into buckets
-    before ranking, so a hot group is ranked by many tasks.
+    Spark plans ``row_number() <= k`` as a partial WindowGroupLimit inside
+    every map task and a final one after the shuffle, so a group holding a
+    large share of all rows sends at most k rows per map task to its reducer.
     """
-    bucket = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(buckets))
-    local = Window.partitionBy(*[F.col(g) for g in group_cols], bucket).orderBy(*order)
-    candidates = (
-        df.withColumn("_bucket", bucket)
-        .withColumn("_local_rank", F.row_number().over(local))
-        .where(F.col("_local_rank") <= k)
-        .drop("_bucket", "_local_rank")
-    )
     final = Window.partitionBy(*group_cols).orderBy(*order)
-    ranked = candidates.withColumn("rank", F.row_number().over(final).cast("bigint")).where(
-        F.col("rank") <= k
-    )
-    return ranked
+    return df.withColumn("rank", F.row_number().over(final).cast("bigint")).where(F.col("rank") <= k)
 
 
 def with_positions(df: DataFrame, order: list[Column], pos_col: str = "pos") -> DataFrame:

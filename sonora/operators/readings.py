@@ -5,7 +5,7 @@ exactly.  The monthly snapshot keeps, per entity and UTC calendar month, the
 reading observed last; all trend and leader reports read that snapshot.  One
 hot artist may hold a tenth of all readings, so every per-entity reduction is
 a hash aggregation (combined map-side) and every per-month ranking goes
-through ``top_k_per_group``, which ranks hash buckets of a month in parallel.
+through ``top_k_per_group``, which Spark limits per map task before the shuffle.
 """
 
 from __future__ import annotations
@@ -37,8 +37,13 @@ def valid_popularity(p: Column) -> Column:
 
 
 def dedup_readings(readings: DataFrame) -> DataFrame:
-    """One row per reading_id; re-deliveries are identical copies."""
-    return readings.dropDuplicates(["reading_id"])
+    """One row per reading_id.
+
+    Re-deliveries are exact copies of the whole row, so removing repeated rows
+    keeps one row per reading_id; grouping on every column plans as a hash
+    aggregation with map-side combining (no per-column ``first`` buffers).
+    """
+    return readings.distinct()
 
 
 def is_late(observed_at: Column, loaded_at: Column, grace_days: int = MONTH_GRACE_DAYS) -> Column:
@@ -156,7 +161,7 @@ def trending(snapshot: DataFrame, kind: str, id_col: str, k: int = 10) -> DataFr
     )
     rows = rows.withColumn("delta", (F.col("popularity") - F.col("prev_popularity")).cast("bigint"))
     order = [F.desc_nulls_last("delta"), F.desc_nulls_last("popularity"), F.asc("entity_id")]
-    ranked = top_k_per_group(rows, ["month"], order, k, "entity_id")
+    ranked = top_k_per_group(rows, ["month"], order, k)
     return ranked.select("month", "rank", F.col("entity_id").alias(id_col), "popularity", "delta")
 
 
@@ -164,7 +169,7 @@ def monthly_leaders(snapshot: DataFrame, kind: str, id_col: str, k: int = 10) ->
     """Per month the k most popular entities of a kind."""
     rows = snapshot.where(F.col("entity_type") == kind)
     order = [F.desc_nulls_last("popularity"), F.asc("entity_id")]
-    ranked = top_k_per_group(rows, ["month"], order, k, "entity_id")
+    ranked = top_k_per_group(rows, ["month"], order, k)
     return ranked.select("month", "rank", F.col("entity_id").alias(id_col), "popularity")
 
 
@@ -176,7 +181,7 @@ def yearly_leaders(snapshot: DataFrame, kind: str, id_col: str, k: int = 10) ->
         .agg(F.avg("popularity").alias("avg_popularity"), F.count(F.lit(1)).cast("bigint").alias("months"))
     )
     order = [F.desc_nulls_last("avg_popularity"), F.asc("entity_id")]
-    ranked = top_k_per_group(per, ["year"], order, k, "entity_id")
+    ranked = top_k_per_group(per, ["year"], order, k)
     return ranked.select("year", "rank", F.col("entity_id").alias(id_col), "avg_popularity", "months")
 
 

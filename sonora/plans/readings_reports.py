@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sonora.operators import readings as rd
 from sonora.plans import inputs
 from sonora.session import new_run_dir
-from sonora.sources.sinks import write_partitions_replacing
+from sonora.sources.sinks import clustered, write_partitions_replacing
 
 # DuckDB SQL: deduplicated readings.
 READINGS_DEDUP_SQL = "SELECT DISTINCT ON (reading_id) * FROM popularity_readings"
@@ -119,7 +119,8 @@ def readings_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_monthly_snapshot(readings: DataFrame, path: str) -> DataFrame:
     """Job: write the monthly snapshot partitioned by month, replacing only months in the input."""
-    write_partitions_replacing(rd.monthly_snapshot(readings), path, "month")
+    ordered = clustered(rd.monthly_snapshot(readings), "month", ["entity_type", "entity_id"])
+    write_partitions_replacing(ordered, path, "month")
     return readings.sparkSession.read.parquet(path)
 
 

@@ -39,3 +39,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def configure_for_scale(spark: SparkSession, measured_broadcast_bytes: int = 64 * 1024 * 1024) -> None:
+    """Session settings for large inputs: broadcast only sides measured at run time.
+
+    Static size estimates are turned off for broadcasts (an estimate can
+    undercount a flattened list), while adaptive execution may still switch a
+    join to a broadcast once a shuffled side has *measured* below
+    ``measured_broadcast_bytes``; skewed join partitions are split and small
+    shuffle partitions coalesced.
+    """
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(measured_broadcast_bytes))

@@ -87,7 +87,7 @@ def test_top_k_per_group_matches_sort(spark):
     rnd = random.Random(1)
     rows = [(f"g{rnd.randint(0, 3)}", f"e{i:03d}", rnd.randint(0, 20)) for i in range(300)]
     df = spark.createDataFrame(rows, "g string, e string, v bigint")
-    got = top_k_per_group(df, ["g"], [F.desc("v"), F.asc("e")], 5, "e", buckets=7)
+    got = top_k_per_group(df, ["g"], [F.desc("v"), F.asc("e")], 5)
     got = sorted((r.g, r.rank, r.e) for r in got.collect())
     expected = []
     for g in sorted({r[0] for r in rows}):
