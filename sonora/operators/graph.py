@@ -77,7 +77,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-6,
+    tol: float = 2e-5,
     max_rounds: int = 200,
 ) -> DataFrame:
     """(id, score): PageRank with dangling mass spread evenly; scores sum to 1.

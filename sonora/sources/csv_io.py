@@ -47,6 +47,7 @@ def write_headerless_csv(df: DataFrame, path: str, num_files: int | None = None)
 def register_csv_table(spark: SparkSession, table: str, path: str, schema: StructType) -> DataFrame:
     """Register headerless CSV files as an unmanaged table whose columns bind by position."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.refreshByPath(path)
     spark.catalog.createTable(table, path=path, source="csv", schema=schema, **READ_OPTIONS)
     return spark.table(table)
 
