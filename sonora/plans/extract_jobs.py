@@ -19,6 +19,7 @@ from sonora.session import cut_lineage, new_run_dir
 from sonora.sources import archives as ar
 from sonora.sources.sinks import (
     clustered,
+    publish,
     register_parquet_table,
     write_clustered_table,
     write_partitions_replacing,
@@ -50,6 +51,26 @@ def ingest_job(records: DataFrame, table: str, path: str) -> DataFrame:
     return register_parquet_table(records.sparkSession, table, path)
 
 
+def ingest_catalog(spark: SparkSession, archives: DataFrame, lake_dir: str, database: str) -> dict[str, DataFrame]:
+    """Job: archives to two raw tables, each published, registered and clustered.
+
+    Per member (tracks, artists): the typed records are published as Parquet
+    under ``lake_dir/raw/<name>``, registered as ``<name>_external_table``
+    over those files, and copied into ``<name>_data`` stored clustered by
+    popularity under ``lake_dir/<name>_data``.  Reruns replace every output.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    out = {}
+    for name, records in (("tracks", extract_tracks(archives)), ("artists", extract_artists(archives))):
+        raw_path = f"{lake_dir.rstrip('/')}/raw/{name}"
+        publish(records, raw_path)
+        external = register_parquet_table(spark, f"{database}.{name}_external_table", raw_path)
+        out[name] = write_clustered_table(
+            external, f"{database}.{name}_data", f"{lake_dir.rstrip('/')}/{name}_data", "popularity", ["id", "path"]
+        )
+    return out
+
+
 def ingest_extract_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     records = extract_tracks(inputs.catalog_archives(spark, base_dir))
     return ingest_job(records, "tracks_data", new_run_dir(spark, "tracks_data"))

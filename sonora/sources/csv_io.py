@@ -64,3 +64,40 @@ def register_csv_table_detected(spark: SparkSession, table: str, path: str) -> D
 def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headerless CSV files with a positional schema, failing on malformed records."""
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+
+
+HEADER_READ_OPTIONS = {**READ_OPTIONS, "header": "true", "inferSchema": "false"}
+
+
+def read_catalog_csv(spark: SparkSession, path: str, columns: list[tuple[str, str]]) -> DataFrame:
+    """Read CSV files with a header row, binding values to ``columns`` by header name.
+
+    Every field is read as text and then cast to its column type; a value that
+    does not parse fails the job (rather than becoming NULL), and a file
+    lacking a column is rejected.  Columns in another order bind correctly.
+    Spark's CSV reader turns both an empty field and a quoted empty field
+    into NULL.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.options(**HEADER_READ_OPTIONS).csv(path)
+    absent = [name for name, _ in columns if name not in raw.columns]
+    if absent:
+        raise ValueError(f"CSV at {path} lacks columns {absent}")
+    typed = []
+    for name, sql_type in columns:
+        v = F.col(f"`{name}`")
+        if sql_type == "string":
+            typed.append(v.alias(name))
+            continue
+        parsed = v.try_cast(sql_type)
+        bad = v.isNotNull() & (v != "") & parsed.isNull()
+        message = F.concat(F.lit(f"value of {name} is not {sql_type}: "), v)
+        typed.append(F.when(bad, F.raise_error(message)).otherwise(parsed).cast(sql_type).alias(name))
+    return raw.select(*typed)
+
+
+def csv_to_parquet(spark: SparkSession, csv_path: str, columns: list[tuple[str, str]], parquet_path: str) -> DataFrame:
+    """Convert header CSV files to Parquet with typed columns, rows unchanged; replaces the output."""
+    read_catalog_csv(spark, csv_path, columns).write.mode("overwrite").parquet(parquet_path)
+    return spark.read.parquet(parquet_path)
