@@ -46,8 +46,14 @@ def ingest_job(records: DataFrame, table: str, path: str) -> DataFrame:
     The write replaces the folder's previous content through Spark's output
     committer, so a rerun or a restart after a failure leaves one copy of
     each record; the table is registered over the written files, not copied.
+    The parsed records are kept (memory, then disk) while the range
+    boundaries are sampled, so archives are unzipped once.
     """
-    clustered(records, "popularity", ["id", "path"]).write.mode("overwrite").parquet(path)
+    parsed = records.persist()
+    try:
+        clustered(parsed, "popularity", ["id", "path"]).write.mode("overwrite").parquet(path)
+    finally:
+        parsed.unpersist()
     return register_parquet_table(records.sparkSession, table, path)
 
 
