@@ -56,8 +56,19 @@ def register_csv_table_detected(spark: SparkSession, table: str, path: str) -> D
     """Register headerless CSV files as a table with a schema inferred from the data.
 
     Inference costs one extra pass over the files; columns are named _c0, _c1, ...
+    Timestamps and dates are only detected in full ISO form, so partial dates
+    such as ``1999`` or ``1975-03`` (and placeholders like ``0000``) stay text
+    instead of turning into invented instants.
     """
-    detected = spark.read.options(**READ_OPTIONS, inferSchema="true").csv(path).schema
+    detected = (
+        spark.read.options(**READ_OPTIONS)
+        .option("inferSchema", "true")
+        .option("preferDate", "false")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+        .option("dateFormat", "yyyy-MM-dd")
+        .csv(path)
+        .schema
+    )
     return register_csv_table(spark, table, path, detected)
 
 
