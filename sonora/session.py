@@ -35,10 +35,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the reliable checkpoint folder and return it.
 
-    Reliable checkpoints survive the loss of an executor, unlike local ones.
+    The input is cached while the checkpoint is written, so it is computed
+    once (an unpersisted input would be computed for the count and again for
+    the save); the cache is released once the files exist.  Reliable
+    checkpoints survive the loss of an executor, unlike local ones.
     """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def configure_for_scale(spark: SparkSession, measured_broadcast_bytes: int = 64 * 1024 * 1024) -> None:
