@@ -80,6 +80,105 @@ FROM pairs GROUP BY artist_id
 """
 
 
+# DuckDB SQL: one row per artist and distinct genre of its quoted genre list.
+ARTIST_GENRE_PAIRS_SQL = r"""
+WITH a AS (SELECT DISTINCT ON (id) id, genres FROM artists),
+parsed AS (
+    SELECT id, regexp_extract_all(genres, '(''[^'']*''|"[^"]*")') AS raw
+    FROM a
+    WHERE regexp_full_match(genres, '\[\s*((''[^'']*''|"[^"]*")(\s*,\s*(''[^'']*''|"[^"]*"))*)?\s*\]')
+),
+items AS (
+    SELECT id, pos, substr(item, 2, length(item) - 2) AS genre
+    FROM (SELECT id, unnest(raw) AS item, generate_subscripts(raw, 1) AS pos FROM parsed)
+)
+SELECT id AS artist_id, genre, min(pos)::BIGINT AS position FROM items GROUP BY id, genre
+"""
+
+# DuckDB SQL: per genre, artists carrying it, their followers and mean popularity.
+GENRE_ARTIST_STATS_SQL = f"""
+WITH a AS (SELECT DISTINCT ON (id) id, followers, popularity FROM artists)
+SELECT g.genre, count(*)::BIGINT AS artists,
+       sum(CASE WHEN a.followers IS NULL OR isnan(a.followers) THEN 0.0 ELSE a.followers END)::DOUBLE AS total_followers,
+       avg(a.popularity) AS avg_popularity
+FROM ({ARTIST_GENRE_PAIRS_SQL}) g JOIN a ON g.artist_id = a.id
+GROUP BY g.genre
+"""
+
+# DuckDB SQL: name keys shared by several artist ids.
+ARTIST_NAME_COLLISIONS_SQL = r"""
+SELECT lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS name_key, count(DISTINCT id)::BIGINT AS artists
+FROM artists WHERE name IS NOT NULL GROUP BY 1 HAVING count(DISTINCT id) >= 2
+"""
+
+# DuckDB SQL: tracks released several times under different ids by the same artists.
+TRACK_DUPLICATE_RELEASES_SQL = r"""
+WITH t AS (SELECT DISTINCT ON (id) id, name, id_artists FROM tracks),
+k AS (
+    SELECT id,
+           lower(regexp_replace(regexp_replace(name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS name_key,
+           array_to_string(list_sort(list_distinct(list_filter(
+               string_split(translate(id_artists, '''[] ', ''), ','), lambda p: p <> ''))), ',') AS artist_ids
+    FROM t
+)
+SELECT name_key, artist_ids, count(*)::BIGINT AS releases, min(id) AS first_id
+FROM k WHERE name_key IS NOT NULL AND name_key <> '' AND artist_ids IS NOT NULL AND artist_ids <> ''
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+# DuckDB SQL: raw tracks rows failing a rule, one row per failed rule.
+VALIDATE_TRACKS_QUARANTINE_SQL = r"""
+WITH t AS (SELECT id, id_artists, popularity, release_date FROM tracks)
+SELECT id, 'no_artists' AS reason FROM t
+WHERE id_artists IS NULL
+   OR len(list_filter(string_split(translate(id_artists, '''[] ', ''), ','), lambda p: p <> '')) = 0
+UNION ALL
+SELECT id, 'bad_popularity' FROM t WHERE popularity IS NULL OR popularity < 0 OR popularity > 100
+UNION ALL
+SELECT id, 'bad_release_date' FROM t
+WHERE release_date IS NULL
+   OR NOT (
+        regexp_full_match(release_date, '[1-9][0-9]{3}')
+     OR regexp_full_match(release_date, '[1-9][0-9]{3}-(0[1-9]|1[0-2])')
+     OR (regexp_full_match(release_date, '[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}')
+         AND coalesce(strftime(try_strptime(release_date, '%Y-%m-%d'), '%Y-%m-%d') = release_date, false))
+   )
+"""
+
+# DuckDB SQL: one-row missing-value profile of raw tracks.
+MISSING_COUNTS_WIDE_SQL = """
+SELECT count(*) FILTER (WHERE id IS NULL)::BIGINT AS id,
+       count(*) FILTER (WHERE name IS NULL)::BIGINT AS name,
+       count(*) FILTER (WHERE popularity IS NULL)::BIGINT AS popularity,
+       count(*) FILTER (WHERE duration_ms IS NULL)::BIGINT AS duration_ms,
+       count(*) FILTER (WHERE explicit IS NULL)::BIGINT AS explicit,
+       count(*) FILTER (WHERE artists IS NULL)::BIGINT AS artists,
+       count(*) FILTER (WHERE id_artists IS NULL)::BIGINT AS id_artists,
+       count(*) FILTER (WHERE release_date IS NULL)::BIGINT AS release_date,
+       count(*) FILTER (WHERE danceability IS NULL OR isnan(danceability))::BIGINT AS danceability,
+       count(*) FILTER (WHERE energy IS NULL OR isnan(energy))::BIGINT AS energy,
+       count(*) FILTER (WHERE key IS NULL)::BIGINT AS key,
+       count(*) FILTER (WHERE loudness IS NULL OR isnan(loudness))::BIGINT AS loudness,
+       count(*) FILTER (WHERE mode IS NULL)::BIGINT AS mode,
+       count(*) FILTER (WHERE speechiness IS NULL OR isnan(speechiness))::BIGINT AS speechiness,
+       count(*) FILTER (WHERE acousticness IS NULL OR isnan(acousticness))::BIGINT AS acousticness,
+       count(*) FILTER (WHERE instrumentalness IS NULL OR isnan(instrumentalness))::BIGINT AS instrumentalness,
+       count(*) FILTER (WHERE liveness IS NULL OR isnan(liveness))::BIGINT AS liveness,
+       count(*) FILTER (WHERE valence IS NULL OR isnan(valence))::BIGINT AS valence,
+       count(*) FILTER (WHERE tempo IS NULL OR isnan(tempo))::BIGINT AS tempo,
+       count(*) FILTER (WHERE time_signature IS NULL)::BIGINT AS time_signature
+FROM tracks
+"""
+
+# DuckDB SQL: raw tracks ordered by release date text, id and popularity.
+TRACKS_SORTED_SQL = """
+SELECT row_number() OVER (ORDER BY release_date ASC NULLS LAST, id ASC NULLS LAST,
+                                   popularity ASC NULLS LAST)::BIGINT AS pos,
+       id, release_date, popularity
+FROM tracks
+"""
+
+
 def _with_fact_sql(template: str) -> str:
     from sonora.plans.fact_reports import FACT_SQL
 
@@ -89,6 +188,15 @@ def _with_fact_sql(template: str) -> str:
 MOST_POPULAR_TRACK_PER_ARTIST_SQL = _with_fact_sql(MOST_POPULAR_TRACK_PER_ARTIST_SQL)
 ARTIST_CATALOG_STATS_SQL = _with_fact_sql(ARTIST_CATALOG_STATS_SQL)
 
+# DuckDB SQL: per genre, distinct tracks crediting an artist of it and their mean popularity.
+GENRE_TRACK_STATS_SQL = f"""
+WITH f AS ({_with_fact_sql("{fact}")}),
+pop AS (SELECT track_id, max(track_popularity) AS p FROM f GROUP BY track_id),
+tg AS (SELECT DISTINCT f.track_id, g.genre FROM f JOIN ({ARTIST_GENRE_PAIRS_SQL}) g ON f.artist_id = g.artist_id)
+SELECT tg.genre, count(*)::BIGINT AS tracks, avg(pop.p) AS avg_popularity
+FROM tg JOIN pop ON tg.track_id = pop.track_id GROUP BY tg.genre
+"""
+
 
 def artists_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.distinct_artists(inputs.artists(spark, base_dir))

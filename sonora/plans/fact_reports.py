@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sonora.functions.missing import is_missing
 from sonora.operators import reports
 from sonora.operators.fact import FACT_NAMES, build_fact, track_credits
+from sonora.schemas import FACT_COLUMNS
 from sonora.plans import inputs
 from sonora.session import new_run_dir
 from sonora.sources.sinks import write_clustered_table
@@ -104,6 +105,58 @@ GROUP BY track_id, artist_ref
 """
 
 
+def _missing_profile_sql() -> str:
+    """DuckDB SQL for the before/after-fill missing counts, one SELECT per fact column and stage."""
+    floating = {c for c, t in FACT_COLUMNS if t == "double"}
+    raw = FACT_SQL.replace(
+        "CASE WHEN a.followers IS NULL OR isnan(a.followers) THEN 0.0 ELSE a.followers END AS followers",
+        "a.followers AS followers",
+    )
+    parts = []
+    for stage in ("before_fill", "after_fill"):
+        for c in FACT_NAMES:
+            if stage == "after_fill" and c == "followers":
+                cond = "false"
+            elif c in floating:
+                cond = f"{c} IS NULL OR isnan({c})"
+            else:
+                cond = f"{c} IS NULL"
+            parts.append(
+                f"SELECT '{stage}' AS stage, '{c}' AS column_name, "
+                f"count(*) FILTER (WHERE {cond})::BIGINT AS missing FROM raw"
+            )
+    return f"WITH raw AS ({raw})\n" + "\nUNION ALL\n".join(parts)
+
+
+# DuckDB SQL: missing values per fact column before and after the followers fill.
+MISSING_PROFILE_SQL = _missing_profile_sql()
+
+
+def _tile_sql(tile: str, sql: str, id_col: str | None, name_col: str | None, value: str) -> str:
+    if id_col is None:
+        return (
+            f"SELECT '{tile}' AS tile, 1::BIGINT AS rank, NULL::VARCHAR AS entity_id, "
+            f"NULL::VARCHAR AS entity_name, {value}::DOUBLE AS value FROM ({sql})"
+        )
+    return (
+        f"SELECT '{tile}' AS tile, rank, {id_col} AS entity_id, {name_col} AS entity_name, "
+        f"{value}::DOUBLE AS value FROM ({sql})"
+    )
+
+
+# DuckDB SQL: all eight tiles as one long result.
+DASHBOARD_REPORT_SQL = "\nUNION ALL\n".join([
+    _tile_sql("total_tracks", TOTAL_TRACKS_SQL, None, None, "total_tracks"),
+    _tile_sql("total_artists", TOTAL_ARTISTS_SQL, None, None, "total_artists"),
+    _tile_sql("total_followers", TOTAL_FOLLOWERS_SQL, None, None, "total_followers"),
+    _tile_sql("top_tracks", TOP_TRACKS_SQL, "track_id", "track_name", "track_popularity"),
+    _tile_sql("top_artists_by_followers", TOP_ARTISTS_BY_FOLLOWERS_SQL, "artist_id", "artist_name", "followers"),
+    _tile_sql("top_artists_by_popularity", TOP_ARTISTS_BY_POPULARITY_SQL, "artist_id", "artist_name", "artist_popularity"),
+    _tile_sql("popularity_distribution", POPULARITY_DISTRIBUTION_SQL, "artist_id", "artist_name", "share"),
+    _tile_sql("top_artists_by_loudness", TOP_ARTISTS_BY_LOUDNESS_SQL, "artist_id", "artist_name", "avg_loudness"),
+])
+
+
 def fact_of(spark: SparkSession, base_dir: str, fill_followers: bool = True) -> DataFrame:
     """The fact plan over the raw tables in ``base_dir`` (not materialized)."""
     return build_fact(inputs.tracks(spark, base_dir), inputs.artists(spark, base_dir), fill_followers)

@@ -11,6 +11,7 @@ from sonora.operators import graph
 from sonora.operators import recommendations as rec
 from sonora.operators.catalog import artist_genres
 from sonora.plans import inputs
+from sonora.plans.catalog_profiles import ARTIST_GENRE_PAIRS_SQL
 from sonora.plans.fact_reports import fact_of
 from sonora.session import new_run_dir
 
@@ -60,6 +61,27 @@ FROM p x JOIN p y ON x.artist_id = y.related_id AND x.related_id = y.artist_id
 WHERE x.artist_id < x.related_id
 """
 
+# DuckDB SQL: fetches whose list is not a JSON array of strings.
+MALFORMED_RELATED_LISTS_SQL = """
+SELECT DISTINCT artist_id, fetched_at, related FROM related_artists
+WHERE NOT CASE WHEN json_valid(related) AND json_type(related) = 'ARRAY'
+               THEN json_array_length(related) = len(list_filter(
+                        CAST(related::JSON AS JSON[]), lambda x: json_type(x) = 'VARCHAR'))
+               ELSE false END
+"""
+
+_DISTINCT_EDGES_SQL = f"""
+SELECT DISTINCT artist_id AS src, related_id AS dst FROM ({RELATED_ARTIST_EDGES_SQL}) WHERE artist_id <> related_id
+"""
+
+# DuckDB SQL: recommendation edges counted by the genres at both ends.
+RELATED_GENRE_AFFINITY_SQL = f"""
+WITH e AS ({_DISTINCT_EDGES_SQL}), g AS ({ARTIST_GENRE_PAIRS_SQL})
+SELECT gf.genre AS from_genre, gt.genre AS to_genre, count(*)::BIGINT AS edges
+FROM e JOIN g gf ON e.src = gf.artist_id JOIN g gt ON e.dst = gt.artist_id
+GROUP BY 1, 2
+"""
+
 # DuckDB SQL: artist pairs credited on the same tracks.
 COLLABORATION_PAIRS_SQL = """
 WITH c AS (SELECT DISTINCT track_id, artist_id FROM ({fact}))

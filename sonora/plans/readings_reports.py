@@ -109,6 +109,15 @@ WHERE (kind = 'track' AND entity_id NOT IN (SELECT id FROM tracks WHERE id IS NO
 """
 
 
+# DuckDB SQL: entities receiving at least 1% of all deduplicated readings, with exact shares.
+APPROX_HEAVY_ENTITIES_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) entity_id FROM popularity_readings),
+c AS (SELECT entity_id, count(*) AS n FROM r GROUP BY entity_id)
+SELECT entity_id, n / (SELECT count(*) FROM r)::DOUBLE AS share
+FROM c WHERE n >= 0.01 * (SELECT count(*) FROM r)
+"""
+
+
 def snapshot_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return rd.monthly_snapshot(inputs.popularity_readings(spark, base_dir))
 
