@@ -2,7 +2,7 @@
 
 Each algorithm is a loop of joins and aggregations; every round's state is
 cut from its lineage with a reliable checkpoint, so plans stay small and a
-lost executor recomputes at most one round.  The driver only receives one
+lost executor recomputes at most one round.  The Spark driver only receives one
 number per round (the count of changed rows) to decide when to stop.
 """
 

@@ -13,12 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonora.functions.dates import (
-    MICROS_PER_DAY,
-    month_close_micros,
-    utc_date,
-    utc_month,
-)
+from sonora.functions.dates import MICROS_PER_DAY, month_close_micros, utc_month
 from sonora.operators.ranking import top_k_per_group
 
 KINDS = ("track", "artist")
