@@ -177,10 +177,12 @@ def build_fact_table(
 
 def build_tracks_artists_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table written as a clustered catalog table and read back."""
-    inputs.tracks(spark, base_dir).createOrReplaceTempView("raw_tracks")
-    inputs.artists(spark, base_dir).createOrReplaceTempView("raw_artists")
     path = new_run_dir(spark, "tracks_artists_data")
-    return build_fact_table(spark, "raw_tracks", "raw_artists", "tracks_artists_data", path)
+    suffix = path.rsplit("-", 1)[-1]
+    tracks_view, artists_view = f"raw_tracks_{suffix}", f"raw_artists_{suffix}"
+    inputs.tracks(spark, base_dir).createOrReplaceTempView(tracks_view)
+    inputs.artists(spark, base_dir).createOrReplaceTempView(artists_view)
+    return build_fact_table(spark, tracks_view, artists_view, "tracks_artists_data", path)
 
 
 def fact_row_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,12 +55,18 @@ def configure_for_scale(spark: SparkSession, measured_broadcast_bytes: int = 64
     undercount a flattened list), while adaptive execution may still switch a
     join to a broadcast once a shuffled side has *measured* below
     ``measured_broadcast_bytes``; skewed join partitions are split and small
-    shuffle partitions coalesced.  Streaming session windows merge sessions
-    inside each map partition before the shuffle, so one entity with very
-    many readings in a micro-batch sends few rows to its reducer.
+    shuffle partitions coalesced.  Skewed join partitions are split even when
+    the operator after the join needs the join's partitioning (a per-artist
+    aggregation right after the credit join): the extra shuffle that costs
+    carries partially aggregated rows, while a hot artist credited on a tenth
+    of all tracks would otherwise be joined and aggregated by one task.
+    Streaming session windows merge sessions inside each map partition before
+    the shuffle, so one entity with very many readings in a micro-batch sends
+    few rows to its reducer.
     """
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(measured_broadcast_bytes))
