@@ -63,3 +63,14 @@ def test_save_new_table_refuses_existing(spark):
     with pytest.raises(Exception):
         save_new_table(spark.createDataFrame([(2, "y")], "rank bigint, artist_id string"), "saved_once_test")
     assert [tuple(r) for r in spark.table("saved_once_test").collect()] == [(1, "x")]
+
+
+def test_detected_schema_keeps_partial_dates_as_text(spark, scratch_dir):
+    fact = tricky_fact(spark)
+    csv_io.write_headerless_csv(fact, f"{scratch_dir}/detect")
+    table = csv_io.register_csv_table_detected(spark, "fact_detect_test", f"{scratch_dir}/detect")
+    types = dict(table.dtypes)
+    assert len(types) == 23
+    assert types["_c5"] == "string"
+    assert table.count() == fact.count()
+    assert sorted(r[0] for r in table.select("_c5").collect()) == sorted(r[0] for r in fact.select("release_date").collect())
