@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonora.operators import extracts as ex
-from sonora.operators.fact import FACT_NAMES, build_fact
+from sonora.operators.fact import FACT_NAMES, build_fact, track_credits
 from sonora.plans import inputs
 from sonora.schemas import ARTIST_COLUMNS, TRACK_COLUMNS
 from sonora.session import cut_lineage, new_run_dir
@@ -177,12 +177,20 @@ def merge_fact_month(
     """The fact after a month: rows of unchanged tracks and artists kept, the rest rebuilt.
 
     ``changed_*`` hold the ids (column ``id``) whose current values changed.
-    Only fact rows touching a changed track or artist are rewritten.
+    Only fact rows touching a changed track or artist are rewritten, and only
+    tracks that changed or credit a changed artist (found by a semi-join on
+    their flattened credits) go through the join again.
     """
     ct = changed_tracks.select(F.col("id").alias("track_id")).distinct()
     ca = changed_artists.select(F.col("id").alias("artist_id")).distinct()
     kept = fact.join(ct, "track_id", "left_anti").join(ca, "artist_id", "left_anti")
-    rebuilt = build_fact(tracks_now, artists_now)
+    crediting = (
+        track_credits(tracks_now)
+        .join(ca.withColumnRenamed("artist_id", "artist_ref"), "artist_ref", "left_semi")
+        .select("track_id")
+    )
+    touched_ids = ct.union(crediting).distinct().withColumnRenamed("track_id", "id")
+    rebuilt = build_fact(tracks_now.join(touched_ids, "id", "left_semi"), artists_now)
     touched = rebuilt.join(ct.withColumn("_t", F.lit(True)), "track_id", "left").join(
         ca.withColumn("_a", F.lit(True)), "artist_id", "left"
     ).where(F.col("_t").isNotNull() | F.col("_a").isNotNull())
