@@ -118,14 +118,30 @@ def catalog_extract_month_counts(spark: SparkSession, base_dir: str) -> DataFram
     return ex.month_counts(extract_tracks(archives), extract_artists(archives))
 
 
+def upsert_current_job(
+    spark: SparkSession, records: DataFrame, columns: list[str], current_path: str | None, output_path: str
+) -> DataFrame:
+    """Job: merge extract records into the current table at ``current_path`` (None for none yet).
+
+    The merged table is written as a new version at ``output_path`` (a table
+    cannot be replaced while it is being read); the caller then points
+    readers at that version.  Rerunning a month gives an identical version.
+    """
+    current = spark.read.parquet(current_path) if current_path else None
+    ex.upsert_latest(current, records, columns).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def catalog_upsert_latest_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     records = extract_tracks(inputs.catalog_archives(spark, base_dir))
-    return ex.upsert_latest(None, records, TRACK_NAMES)
+    out = upsert_current_job(spark, records, TRACK_NAMES, None, new_run_dir(spark, "tracks_current"))
+    return out.select(*TRACK_NAMES, "first_month", "last_month")
 
 
 def catalog_upsert_latest_artists(spark: SparkSession, base_dir: str) -> DataFrame:
     records = extract_artists(inputs.catalog_archives(spark, base_dir))
-    return ex.upsert_latest(None, records, ARTIST_NAMES)
+    out = upsert_current_job(spark, records, ARTIST_NAMES, None, new_run_dir(spark, "artists_current"))
+    return out.select(*ARTIST_NAMES, "first_month", "last_month")
 
 
 def extract_changes_job(track_records: DataFrame, path: str) -> DataFrame:

@@ -55,3 +55,15 @@ def test_ingest_files_hold_disjoint_popularity_ranges(spark, archives, scratch_d
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
     again = ej.ingest_job(ej.extract_tracks(archives), "ingest_layout_test", path)
     assert again.count() == first
+
+
+def test_current_table_versions_merge_month_by_month(spark, archives, scratch_dir):
+    records = ej.extract_artists(archives)
+    months = sorted(r[0] for r in records.select("extract_month").distinct().collect())
+    current = None
+    for i, m in enumerate(months + months[-1:]):
+        out = f"{scratch_dir}/v{i}"
+        ej.upsert_current_job(spark, records.where(records.extract_month == m), ej.ARTIST_NAMES, current, out)
+        current = out
+    all_at_once = ej.upsert_current_job(spark, records, ej.ARTIST_NAMES, None, f"{scratch_dir}/all")
+    assert _rows(spark.read.parquet(current)) == _rows(all_at_once)
