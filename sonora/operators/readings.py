@@ -117,15 +117,12 @@ def reading_failures(readings: DataFrame, tracks: DataFrame, artists: DataFrame)
 def heavy_entities(readings: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Entities receiving at least ``min_share`` of all (deduplicated) readings; exact shares.
 
-    Counts per entity are combined map-side and kept; the total is one
-    scalar summed from them, so the log is read once.
+    Counts per entity are combined map-side and checkpointed; the total is
+    one scalar summed from them, so the log is read once.
     """
-    counts = (
-        dedup_readings(readings)
-        .groupBy("entity_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .persist()
-    )
+    from sonora.session import cut_lineage
+
+    counts = cut_lineage(dedup_readings(readings).groupBy("entity_id").agg(F.count(F.lit(1)).alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(min_share * total)).select(
         "entity_id", (F.col("n") / F.lit(float(max(total, 1)))).alias("share")
