@@ -156,6 +156,23 @@ def extract_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.select("extract_month", "id", "change", "old_popularity", "new_popularity")
 
 
+def history_job(
+    spark: SparkSession, month_records: DataFrame, history_path: str | None, output_path: str
+) -> DataFrame:
+    """Job: merge one newer extract month of artist records into the validity history.
+
+    Changed artists get their current version closed at the month and a new
+    current version; the merged history is written as a new version at
+    ``output_path``.  Rerunning the latest month gives an identical version.
+    """
+    if history_path:
+        history = spark.read.parquet(history_path)
+    else:
+        history = ex.validity_history(month_records.limit(0), ARTIST_VALUES)
+    ex.merge_history(history, month_records, ARTIST_VALUES).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def artist_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity history of artist values across extracts (all months at once).
 

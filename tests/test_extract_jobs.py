@@ -67,3 +67,15 @@ def test_current_table_versions_merge_month_by_month(spark, archives, scratch_di
         current = out
     all_at_once = ej.upsert_current_job(spark, records, ej.ARTIST_NAMES, None, f"{scratch_dir}/all")
     assert _rows(spark.read.parquet(current)) == _rows(all_at_once)
+
+
+def test_history_versions_merge_month_by_month(spark, archives, scratch_dir):
+    records = ej.extract_artists(archives)
+    months = sorted(r[0] for r in records.select("extract_month").distinct().collect())
+    current = None
+    for i, m in enumerate(months + months[-1:]):
+        out = f"{scratch_dir}/h{i}"
+        ej.history_job(spark, records.where(records.extract_month == m), current, out)
+        current = out
+    expected = ex.validity_history(records, ej.ARTIST_VALUES)
+    assert _rows(spark.read.parquet(current).select(*expected.columns)) == _rows(expected)
