@@ -221,3 +221,20 @@ def popularity_forecast(snapshot: DataFrame, kind: str = "artist") -> DataFrame:
         "months",
         F.round(F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)), 3).alias("forecast_popularity"),
     )
+
+
+def genre_popularity_trend(snapshot: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per (genre, month): artists with a snapshot that month and their mean popularity.
+
+    ``genres`` holds (artist_id, genre) pairs; an artist counts in every genre
+    it carries.  The join is on artist id; a hot artist has one snapshot row
+    per month, so no join key grows with the reading log.
+    """
+    artists = snapshot.where(F.col("entity_type") == "artist").select(
+        F.col("entity_id").alias("artist_id"), "month", "popularity"
+    )
+    return (
+        artists.join(genres.select("artist_id", "genre"), "artist_id")
+        .groupBy("genre", "month")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("artists"), F.avg("popularity").alias("avg_popularity"))
+    )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonora.operators import readings as rd
+from sonora.operators.catalog import artist_genres
 from sonora.plans import inputs
+from sonora.plans.catalog_profiles import ARTIST_GENRE_PAIRS_SQL
 from sonora.session import new_run_dir
 from sonora.sources.sinks import clustered, write_partitions_replacing
 
@@ -204,3 +206,17 @@ def followers_growth_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 def artist_popularity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per artist: next month's popularity from the trend of its monthly snapshots."""
     return rd.popularity_forecast(snapshot_of(spark, base_dir), "artist")
+
+
+# DuckDB SQL: per genre and month, artists with a snapshot and their mean popularity.
+GENRE_POPULARITY_TREND_SQL = f"""
+SELECT g.genre, s.month, count(*)::BIGINT AS artists, avg(s.popularity) AS avg_popularity
+FROM ({READINGS_MONTHLY_SNAPSHOT_SQL}) s JOIN ({ARTIST_GENRE_PAIRS_SQL}) g ON s.entity_id = g.artist_id
+WHERE s.entity_type = 'artist'
+GROUP BY g.genre, s.month
+"""
+
+
+def genre_popularity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly mean popularity of each genre's artists, from the reading snapshots."""
+    return rd.genre_popularity_trend(snapshot_of(spark, base_dir), artist_genres(inputs.artists(spark, base_dir)))
