@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonora.llm import bpe
+from sonora.llm import bpe, language_id, packing, simhash_dedup, toxicity
 from sonora.sources.tables import load_table
 
 
@@ -20,6 +20,52 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(doc_id: str, folds: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, modulo the number of folds."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
+    return simhash_dedup.near_duplicates(load_table(spark, base_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the last fifth is held out."""
+    docs, labels = load_table(spark, base_dir, "documents"), load_table(spark, base_dir, "labels")
+    model = toxicity.learn_sentences(docs, labels.where(fold("doc_id", 5) != 0))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id",
+        (fold("doc_id", 5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "offending",
+    )
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = load_table(spark, base_dir, "documents")
+    profiles = language_id.learn_profiles(docs.where(fold("doc_id", 4) != 2))
+    found = language_id.identify_languages(docs, profiles)
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places of all documents' tokens in sequences of 1024."""
+    rules = bpe.BpeRules.from_file(tokenizer_file("byte_bpe_50k.json"))
+    packed = packing.pack_documents(load_table(spark, base_dir, "documents"), rules)
+    return packed.select(
+        "doc_id",
+        "start",
+        (F.octet_length("token_ids") / 4).cast("long").alias("length"),
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's word-level BPE tokens and of the text that they decode to."""
     rules = bpe.BpeRules.from_file(tokenizer_file("word_bpe_49k.json"))
