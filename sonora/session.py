@@ -48,6 +48,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+class RoundTables:
+    """Tables that an iterative algorithm writes round by round into the shared folder.
+
+    Every round starts from files that outlive executors.  Only the newest
+    ``kept`` tables stay; older ones, written by this object, are deleted.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, kept: int = 2):
+        self._spark, self._kept = spark, kept
+        self._root = new_run_dir(spark, label)
+        self._written: list[str] = []
+        self._rounds = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next round's table and return it read from there."""
+        self._rounds += 1
+        path = f"{self._root}/round-{self._rounds}"
+        df.write.parquet(path)
+        self._written.append(path)
+        while len(self._written) > self._kept:
+            old = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._written.pop(0))
+            old.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+
 def configure_for_scale(spark: SparkSession, measured_broadcast_bytes: int = 64 * 1024 * 1024) -> None:
     """Session settings for large inputs: broadcast only sides measured at run time.
 

@@ -102,3 +102,12 @@ def test_positions_are_consecutive_and_ordered(spark):
     got = with_positions(df, [F.asc("k"), F.asc("i")]).orderBy("pos").collect()
     assert [r.pos for r in got] == list(range(1, 501))
     assert [(r.k, r.i) for r in got] == sorted(rows)
+
+
+def test_a_long_path_in_a_bad_order_is_one_component(spark):
+    # Ids rise and fall along the path, so that the smallest one is many steps from most nodes.
+    ids = [f"n{(i * 7919) % 300:03d}" for i in range(300)]
+    pairs = list(zip(ids, ids[1:]))
+    nodes = spark.createDataFrame([(i,) for i in ids], "id string")
+    got = graph.connected_components(nodes, _edges(spark, pairs)).collect()
+    assert len(got) == 300 and {r.component for r in got} == {"n000"}
