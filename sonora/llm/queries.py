@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonora.llm import bpe, language_id, packing, simhash_dedup, toxicity
+from sonora.llm import bpe, language_id, packing, simhash_dedup, substring_dedup, toxicity
 from sonora.sources.tables import load_table
 
 
@@ -43,6 +43,13 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of the words that stay."""
+    left = substring_dedup.remove_repeats(load_table(spark, base_dir, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of the labelled ones."""
     docs = load_table(spark, base_dir, "documents")

@@ -32,8 +32,8 @@ from sonora.llm.common import stored, text_slices
 #: Labelled documents of either class that the classifier is fitted on, at most.
 ROWS_PER_CLASS = 6000
 
-#: Features of the model: those that tell the classes apart best.
-FEATURES = 4000
+#: Features of the model: those that speak most for toxic documents.
+FEATURES = 1000
 
 #: Sentences from this probability on are reported as offending.
 OFFENDING = 0.5
@@ -127,17 +127,17 @@ def _encode_sentences(known: dict[str, int]):
 
 
 def fit_noisy_or(
-    toxic: np.ndarray, sentences: list[list[list[int]]], plain: np.ndarray, features: int, rounds: int = 300, rate: float = 0.1, decay: float = 1e-5
+    toxic: np.ndarray, sentences: list[list[list[int]]], plain: np.ndarray, features: int, share: float = 0.3, rounds: int = 300, rate: float = 0.1, decay: float = 1e-5
 ) -> tuple[float, np.ndarray]:
     """Bias and weights that maximize the likelihood of document labels, by Adam on all rows.
 
-    Both classes weigh the same.
+    ``share`` is the weight of all toxic documents together.
     """
     flat = [s for doc in sentences for s in doc]
     of_doc = np.repeat(np.arange(len(sentences)), [len(doc) for doc in sentences])
     of_sentence = np.repeat(np.arange(len(flat)), [len(s) for s in flat])
     ids = np.fromiter((f for s in flat for f in s), np.int64)
-    weigh = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
+    weigh = np.where(toxic, share / toxic.sum(), (1 - share) / (~toxic).sum())
     theta = np.zeros(features + 1)
     theta[-1] = -6.0  # the bias: a sentence is innocent until something speaks against it
     m, v = np.zeros_like(theta), np.zeros_like(theta)
@@ -169,7 +169,7 @@ def learn_sentences(docs: DataFrame, labels: DataFrame, rows_per_class: int = RO
     sample = sample.repartition(tasks)
     counts = sample.mapInArrow(_count_features, "feature string, toxic int, n long")
     share = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0)) / sizes[toxic]
-    shares = counts.groupBy("feature").agg(share(1).alias("p"), share(0).alias("q"), F.sum("n").alias("n")).where("n > 1")
+    shares = counts.groupBy("feature").agg(share(1).alias("p"), share(0).alias("q"), F.sum("n").alias("n")).where("p > q AND n > 2")
     telling = shares.orderBy(F.desc(F.expr("(p - q) * (p - q) / (p + q)")), "feature").limit(features)
     known = {r.feature: i for i, r in enumerate(telling.select("feature").collect())}
     rows = sample.mapInArrow(_encode_sentences(known), "toxic int, sentences array<array<int>>, plain long").toArrow()

@@ -21,13 +21,13 @@ def test_held_out_documents_are_scored_right(spark, sf01):
 
 def test_the_offending_sentence_is_located(spark):
     # Made-up documents: only whole documents are labelled, "grubnik" and words on "zarg-" are the offence.
-    filler = ["the river runs slowly", "we had bread and tea", "morning light fell on stones", "a letter came late"]
+    filler = ["you are a friend today", "we had bread and tea", "such a fine thing", "a letter came late"]
     rows, labels = [], []
     for i in range(120):
         toxic = i % 3 == 0
         said = [filler[(i + k) % 4] for k in range(4)]
         if toxic:
-            said[i % 4] = ["you are a grubnik today", f"such a zarg{'abcdefgh'[i % 8]}o thing"][i % 2]
+            said[i % 4] = ["you are a grubnik today", f"such a zarg{chr(97 + i % 26)}{chr(97 + i // 26)}o thing"][i % 2]
         rows.append((i, ". ".join(said) + "."))
         labels.append((i, int(toxic)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
