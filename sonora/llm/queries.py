@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonora.llm import bpe, language_id, packing, simhash_dedup, substring_dedup, toxicity
+from sonora.llm import bpe, language_id, line_dedup, packing, simhash_dedup, substring_dedup, toxicity
 from sonora.sources.tables import load_table
 
 
@@ -58,6 +58,11 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def similar_lines_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that are similar to earlier ones."""
+    return line_dedup.remove_similar_lines(load_table(spark, base_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places of all documents' tokens in sequences of 1024."""
     rules = bpe.BpeRules.from_file(tokenizer_file("byte_bpe_50k.json"))
