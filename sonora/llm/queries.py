@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonora.llm import bpe, language_id, line_dedup, packing, simhash_dedup, substring_dedup, toxicity
+from sonora.llm import bpe, exact_search, language_id, line_dedup, multi_index, packing, simhash_dedup, substring_dedup, toxicity
 from sonora.sources.tables import load_table
 
 
@@ -25,6 +25,16 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds
 
 
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one."""
+    return multi_index.nearest_approximately(load_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def nearest_vectors_exactly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 nearest vectors, in integer components, of every hundredth one."""
+    return exact_search.nearest_exactly(load_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
     return simhash_dedup.near_duplicates(load_table(spark, base_dir, "documents"))
