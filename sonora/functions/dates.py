@@ -39,7 +39,7 @@ def valid_release_date(release_date: Column) -> Column:
     rd = release_date
     year_ok = F.substring(rd, 1, 4).rlike("^[1-9][0-9]{3}$")
     full = F.try_to_date(rd, "yyyy-MM-dd")
-    full_ok = rd.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.date_format(full, "yyyy-MM-dd") == rd)
-    month_ok = rd.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
-    year_only = rd.rlike(r"^[0-9]{4}$")
+    full_ok = rd.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & (F.date_format(full, "yyyy-MM-dd") == rd)
+    month_ok = rd.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z")
+    year_only = rd.rlike(r"^[0-9]{4}\z")
     return F.coalesce(rd.isNotNull() & year_ok & (year_only | month_ok | full_ok), F.lit(False))

@@ -18,8 +18,17 @@ from pyspark.sql import functions as F
 # Characters the id-list rule deletes before splitting: quote, brackets, space.
 ID_LIST_DELETED = "'[] "
 
-_ITEM = r"""(?:'[^']*'|"[^"]*")"""
-_QUOTED_LIST = r"^\[\s*(?:" + _ITEM + r"(?:\s*,\s*" + _ITEM + r")*)?\s*\]$"
+# Repeats are possessive: the matcher then needs no stack for long texts and lists.
+_ITEM = r"""(?:'[^']*+'|"[^"]*+")"""
+
+
+def _bracketed(item: str) -> str:
+    """Pattern of a list: items between brackets, separated by commas."""
+    return r"\[\s*+(?:" + item + r"(?:\s*+,\s*+" + item + r")*+)?+\s*+\]"
+
+
+_QUOTED_LIST = "^" + _bracketed(_ITEM) + r"\z"
+_JSON_STRINGS = r"^\s*+" + _bracketed(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"') + r"\s*+\z"
 
 
 def credit_pieces(list_text: Column) -> Column:
@@ -51,6 +60,4 @@ def json_string_array(text: Column) -> Column:
     literals between the brackets.
     """
     parsed = F.from_json(text, "array<string>", {"mode": "PERMISSIVE"})
-    string_lit = r'"(?:[^"\\]|\\.)*"'
-    shape = r"^\s*\[\s*(?:" + string_lit + r"(?:\s*,\s*" + string_lit + r")*)?\s*\]\s*$"
-    return F.when(text.rlike(shape) & parsed.isNotNull() & F.forall(parsed, lambda x: x.isNotNull()), parsed)
+    return F.when(text.rlike(_JSON_STRINGS) & parsed.isNotNull() & F.forall(parsed, lambda x: x.isNotNull()), parsed)

@@ -38,12 +38,11 @@ def artist_genres(artists: DataFrame) -> DataFrame:
 
 def genre_artist_stats(artists: DataFrame) -> DataFrame:
     """Per genre: artists carrying it, their total followers (missing as 0), mean popularity."""
-    arts = distinct_artists(artists).select(
-        F.col("id").alias("artist_id"),
+    pairs = distinct_artists(artists).select(
         F.coalesce(nan_to_null(F.col("followers")), F.lit(0.0)).alias("followers"),
         "popularity",
+        F.explode(F.array_distinct(quoted_items(F.col("genres")))).alias("genre"),
     )
-    pairs = artist_genres(artists).join(arts, "artist_id")
     return pairs.groupBy("genre").agg(
         F.count(F.lit(1)).cast("bigint").alias("artists"),
         F.sum("followers").cast("double").alias("total_followers"),
@@ -51,33 +50,26 @@ def genre_artist_stats(artists: DataFrame) -> DataFrame:
     )
 
 
-def track_genres(fact: DataFrame, artists: DataFrame) -> DataFrame:
-    """Distinct (track_id, genre) where some credited artist of the track carries the genre."""
-    credited = fact.select("track_id", "artist_id").distinct()
-    return credited.join(artist_genres(artists).select("artist_id", "genre"), "artist_id").select(
-        "track_id", "genre"
-    ).distinct()
+def genre_track_stats(credits: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per genre: distinct tracks crediting an artist of the genre and their mean popularity.
 
-
-def genre_track_stats(fact: DataFrame, artists: DataFrame) -> DataFrame:
-    """Per genre: distinct tracks crediting an artist of the genre and their mean popularity."""
-    popularity = fact.groupBy("track_id").agg(F.max("track_popularity").alias("popularity"))
-    return (
-        track_genres(fact, artists)
-        .join(popularity, "track_id")
-        .groupBy("genre")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("tracks"), F.avg("popularity").alias("avg_popularity"))
+    ``credits`` has one row per (artist_id, track_id) with track_popularity,
+    which is the same for all artists of a track.
+    """
+    pairs = credits.join(artist_genres(artists).select("artist_id", "genre"), "artist_id")
+    tracks = pairs.groupBy("track_id", "genre").agg(F.max("track_popularity").alias("popularity"))
+    return tracks.groupBy("genre").agg(
+        F.count(F.lit(1)).cast("bigint").alias("tracks"), F.avg("popularity").alias("avg_popularity")
     )
 
 
-def approx_tracks_per_genre(fact: DataFrame, artists: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_tracks_per_genre(credits: DataFrame, artists: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per genre, a HyperLogLog++ estimate of distinct tracks (relative std ``rsd``).
 
     No distinct (track, genre) set is built: the sketches absorb repeats.
     """
-    credited = fact.select("track_id", "artist_id")
     return (
-        credited.join(artist_genres(artists).select("artist_id", "genre"), "artist_id")
+        credits.join(artist_genres(artists).select("artist_id", "genre"), "artist_id")
         .groupBy("genre")
         .agg(F.approx_count_distinct("track_id", rsd).cast("double").alias("tracks"))
     )
@@ -128,20 +120,19 @@ def popularity_percentiles_by_year(tracks: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def artist_catalog_stats(fact: DataFrame) -> DataFrame:
-    """Per credited artist: tracks, mean track popularity, first and last year, explicit tracks."""
-    pairs = fact.groupBy("artist_id", "track_id").agg(
-        F.max("track_popularity").alias("popularity"),
-        F.max(release_year(F.col("release_date"))).alias("year"),
-        F.max("explicit").alias("explicit"),
-    )
-    return pairs.groupBy("artist_id").agg(
+def artist_catalog_stats(credits: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per credited artist: tracks, mean track popularity, first and last year, explicit tracks.
+
+    ``credits`` has one row per (artist_id, track_id); only artists in ``artists`` are kept.
+    """
+    per = credits.groupBy("artist_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("tracks"),
-        F.avg("popularity").alias("avg_track_popularity"),
+        F.avg("track_popularity").alias("avg_track_popularity"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.count_if(F.col("explicit") == 1).cast("bigint").alias("explicit_tracks"),
     )
+    return per.join(artists.select(F.col("id").alias("artist_id")), "artist_id", "left_semi")
 
 
 def popularity_histogram(artists: DataFrame) -> DataFrame:
@@ -235,12 +226,10 @@ def duplicate_releases(tracks: DataFrame) -> DataFrame:
     )
 
 
-def most_popular_track_per_artist(fact: DataFrame) -> DataFrame:
-    """Per artist its most popular track, ties to the smallest track id."""
-    pairs = fact.groupBy("artist_id", "track_id").agg(F.max("track_popularity").alias("p")).where(
-        F.col("p").isNotNull()
-    )
-    best = pairs.groupBy("artist_id").agg(F.min(F.struct((-F.col("p")).alias("neg"), "track_id")).alias("b"))
-    return best.select(
+def most_popular_track_per_artist(credits: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per artist its most popular track, ties to the smallest track id; inputs as in ``artist_catalog_stats``."""
+    rated = credits.where("track_popularity IS NOT NULL")
+    best = rated.groupBy("artist_id").agg(F.min(F.struct((-F.col("track_popularity")).alias("neg"), "track_id")).alias("b"))
+    return best.join(artists.select(F.col("id").alias("artist_id")), "artist_id", "left_semi").select(
         "artist_id", F.col("b.track_id").alias("track_id"), (-F.col("b.neg")).cast("bigint").alias("track_popularity")
     )

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def collaboration_pairs(fact: DataFrame) -> DataFrame:
-    """(artist_a, artist_b, tracks): unordered pairs sharing tracks, a < b."""
-    credits = fact.select("track_id", "artist_id").distinct()
+def collaboration_pairs(credits: DataFrame) -> DataFrame:
+    """(artist_a, artist_b, tracks): unordered pairs sharing tracks, a < b, from distinct (track_id, artist_id)."""
     a = credits.select("track_id", F.col("artist_id").alias("artist_a"))
     b = credits.select("track_id", F.col("artist_id").alias("artist_b"))
     return (
@@ -25,6 +24,15 @@ def collaboration_pairs(fact: DataFrame) -> DataFrame:
     )
 
 
+def collaboration_links(credits: DataFrame) -> DataFrame:
+    """(src, dst): each artist of a track linked to the track's smallest artist id.
+
+    These links connect the same artists as all pairs do, with one row per credit.
+    """
+    first = credits.groupBy("track_id").agg(F.min("artist_id").alias("dst"))
+    return credits.join(first, "track_id").where("artist_id != dst").select(F.col("artist_id").alias("src"), "dst").distinct()
+
+
 def top_collaborator(pairs: DataFrame) -> DataFrame:
     """Per artist the partner with the most shared tracks, ties to the smallest id."""
     both = pairs.select(

@@ -14,10 +14,12 @@ artists side measures below the adaptive broadcast threshold at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sonora.functions.dates import release_year
 from sonora.functions.lists import credit_pieces
+from sonora.functions.missing import nan_to_null
 from sonora.schemas import ARTIST_COLUMNS, ARTIST_RENAMES, FACT_COLUMNS, TRACK_COLUMNS, TRACK_RENAMES
 
 FACT_NAMES = [c for c, _ in FACT_COLUMNS]
@@ -45,6 +47,11 @@ def prefixed_artists(artists: DataFrame) -> DataFrame:
     return artists.withColumnsRenamed(ARTIST_RENAMES)
 
 
+def filled_followers(followers: Column) -> Column:
+    """Followers with 0 for a missing count (NULL or NaN)."""
+    return F.when(followers.isNull() | F.isnan(followers), F.lit(0.0)).otherwise(followers)
+
+
 def build_fact(
     tracks: DataFrame,
     artists: DataFrame,
@@ -69,9 +76,39 @@ def build_fact(
     if within:
         cond = cond & (credits[within] == arts["_within"])
     joined = credits.join(arts, cond, "inner")
-    followers = F.col("followers")
-    if fill_followers:
-        followers = F.when(followers.isNull() | F.isnan(followers), F.lit(0.0)).otherwise(followers)
+    followers = filled_followers(F.col("followers")) if fill_followers else F.col("followers")
     return joined.select(
         *extra, *[followers.alias("followers") if c == "followers" else F.col(c) for c in FACT_NAMES]
     )
+
+
+# Reports need one row per artist, or per artist and track.  Below, credits are
+# reduced to that before they meet the artists table, so that an artist credited
+# on a tenth of all tracks brings few rows to its join partition.
+
+
+def known_artists(artists: DataFrame) -> DataFrame:
+    """One row per artist id with the fact's artist columns (greatest values over its rows), followers filled."""
+    return prefixed_artists(artists).groupBy("artist_id").agg(
+        F.max(filled_followers(F.col("followers"))).alias("followers"),
+        F.max("artist_popularity").alias("artist_popularity"),
+        F.max("artist_name").alias("artist_name"),
+    ).where("artist_id IS NOT NULL")
+
+
+def credited_tracks(tracks: DataFrame) -> DataFrame:
+    """One row per (artist_id, track_id) credit, known artist or not, with the greatest value of each track column used by reports."""
+    credits = explode_credits(prefixed_tracks(tracks), "artist_id")
+    return credits.groupBy("track_id", "artist_id").agg(
+        F.max("track_popularity").alias("track_popularity"),
+        F.max("track_name").alias("track_name"),
+        F.max(nan_to_null(F.col("loudness"))).alias("loudness"),
+        F.max(release_year(F.col("release_date"))).alias("year"),
+        F.max("explicit").alias("explicit"),
+    )
+
+
+def credited_artists(tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """The rows of ``known_artists`` that some track credits."""
+    credited = track_credits(tracks).select(F.col("artist_ref").alias("artist_id")).distinct()
+    return known_artists(artists).join(credited, "artist_id", "left_semi")

@@ -3,8 +3,8 @@
 The fact has one row per credit, so plain counts and sums over it are
 inflated.  Every tile first reduces to its entity (``per_artist``,
 ``per_track``, or one row per artist-track pair), grouping by id and never by
-name, and aggregates after that.  These reductions are hash aggregations with
-map-side partial aggregation, so a hot artist costs one partial row per task.
+name, and aggregates after that.  These reductions are combined map-side, so a
+hot artist costs one partial row per task.
 """
 
 from __future__ import annotations
@@ -104,23 +104,15 @@ def _whole():
     return Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def artist_track_loudness(fact: DataFrame) -> DataFrame:
-    """One row per (artist_id, track_id) with the track's loudness (max, NaN skipped)."""
-    return fact.groupBy("artist_id", "track_id").agg(
-        F.max(nan_to_null(F.col("loudness"))).alias("loudness"),
-        F.max("artist_name").alias("artist_name"),
-    )
+def mean_loudness(pairs: DataFrame) -> DataFrame:
+    """(artist_id, avg_loudness) from rows of (artist_id, track_id, loudness), one per track of an artist."""
+    return pairs.groupBy("artist_id").agg(F.avg("loudness").alias("avg_loudness"))
 
 
-def top_artists_by_loudness_tile(fact: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """The k artists whose distinct tracks are loudest on average."""
-    pairs = artist_track_loudness(fact)
-    per = pairs.groupBy("artist_id").agg(
-        F.max("artist_name").alias("artist_name"),
-        F.avg("loudness").alias("avg_loudness"),
-    )
+def top_artists_by_loudness_tile(loudness: DataFrame, artists: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The k artists whose distinct tracks are loudest on average; both inputs have a row per artist."""
     return top_k(
-        per.select("artist_id", "artist_name", "avg_loudness"),
+        loudness.join(artists, "artist_id").select("artist_id", "artist_name", "avg_loudness"),
         [F.desc_nulls_last("avg_loudness"), F.asc("artist_id")],
         k,
     )
@@ -138,22 +130,26 @@ TILE_NAMES = [
 ]
 
 
-def dashboard_tiles(fact: DataFrame, k: int = DEFAULT_K) -> dict[str, DataFrame]:
-    """All eight tiles from one fact input, sharing the per-entity reductions."""
-    pa = per_artist(fact)
-    pt = per_track(fact)
+def dashboard_tiles(artists: DataFrame, tracks: DataFrame, loudness: DataFrame, k: int = DEFAULT_K) -> dict[str, DataFrame]:
+    """All eight tiles from one row per credited artist, per track with a known artist, and per artist's mean loudness."""
     return {
-        "total_tracks": total_tracks_tile(fact),
-        "total_artists": total_artists_tile(fact),
-        "total_followers": total_followers_tile(fact, pa),
-        "top_tracks": top_tracks_tile(fact, k, pt),
-        "top_artists_by_followers": top_artists_by_followers_tile(fact, k, pa),
-        "top_artists_by_popularity": top_artists_by_popularity_tile(fact, k, pa),
-        "popularity_distribution": popularity_distribution_tile(fact, k, pa),
-        "top_artists_by_loudness": top_artists_by_loudness_tile(fact, k),
+        "total_tracks": total_tracks_tile(tracks),
+        "total_artists": total_artists_tile(artists),
+        "total_followers": total_followers_tile(artists, artists),
+        "top_tracks": top_tracks_tile(tracks, k, tracks),
+        "top_artists_by_followers": top_artists_by_followers_tile(artists, k, artists),
+        "top_artists_by_popularity": top_artists_by_popularity_tile(artists, k, artists),
+        "popularity_distribution": popularity_distribution_tile(artists, k, artists),
+        "top_artists_by_loudness": top_artists_by_loudness_tile(loudness, artists, k),
     }
 
 
+def fact_tiles(fact: DataFrame, k: int = DEFAULT_K) -> dict[str, DataFrame]:
+    """All eight tiles from a stored fact table."""
+    pairs = fact.groupBy("track_id", "artist_id").agg(F.max(nan_to_null(F.col("loudness"))).alias("loudness"))
+    return dashboard_tiles(per_artist(fact), per_track(fact), mean_loudness(pairs), k)
+
+
 def long_report(tiles: dict[str, DataFrame]) -> DataFrame:
     """All tiles as one long result: tile, rank, entity_id, entity_name, value."""
     def total(name: str, col: str) -> DataFrame:

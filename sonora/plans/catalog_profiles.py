@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sonora.operators import catalog
 from sonora.operators.ranking import with_positions
 from sonora.plans import inputs
-from sonora.plans.fact_reports import fact_of
+from sonora.plans.fact_reports import credits_of
 from sonora.session import new_run_dir
 
 # DuckDB SQL: one row per distinct artist id.
@@ -211,11 +211,11 @@ def genre_artist_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def genre_track_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.genre_track_stats(fact_of(spark, base_dir), inputs.artists(spark, base_dir))
+    return catalog.genre_track_stats(credits_of(spark, base_dir), inputs.artists(spark, base_dir))
 
 
 def approx_distinct_tracks_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.approx_tracks_per_genre(fact_of(spark, base_dir), inputs.artists(spark, base_dir))
+    return catalog.approx_tracks_per_genre(credits_of(spark, base_dir), inputs.artists(spark, base_dir))
 
 
 def release_year_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def approx_popularity_percentiles_by_year(spark: SparkSession, base_dir: str) ->
 
 
 def artist_catalog_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.artist_catalog_stats(fact_of(spark, base_dir))
+    return catalog.artist_catalog_stats(credits_of(spark, base_dir), inputs.artists(spark, base_dir))
 
 
 def artist_popularity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -273,4 +273,4 @@ def track_duplicate_releases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def most_popular_track_per_artist(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.most_popular_track_per_artist(fact_of(spark, base_dir))
+    return catalog.most_popular_track_per_artist(credits_of(spark, base_dir), inputs.artists(spark, base_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sonora.functions.missing import is_missing
 from sonora.operators import reports
-from sonora.operators.fact import FACT_NAMES, build_fact, track_credits
+from sonora.operators.fact import FACT_NAMES, build_fact, credited_artists, credited_tracks, filled_followers, known_artists, track_credits
 from sonora.schemas import FACT_COLUMNS
 from sonora.plans import inputs
 from sonora.session import new_run_dir
@@ -197,16 +197,17 @@ def fact_sample_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing values per fact column before and after the followers fill.
 
-    Both stages come from one scan: the unfilled fact carries both versions of
-    followers, and one aggregation counts every column; ``unpivot`` makes it long.
+    Both stages come from one scan: the unfilled fact is filled beside its own
+    columns, and one aggregation counts every column; ``unpivot`` makes it long.
     """
     raw = fact_of(spark, base_dir, fill_followers=False)
+    both = raw.withColumn("filled", filled_followers(F.col("followers")))
     counts = []
     for c in FACT_NAMES:
-        counts.append(F.count_if(is_missing(raw, c)).cast("bigint").alias(f"before_fill|{c}"))
-        after = F.lit(False) if c == "followers" else is_missing(raw, c)
+        counts.append(F.count_if(is_missing(both, c)).cast("bigint").alias(f"before_fill|{c}"))
+        after = is_missing(both, "filled" if c == "followers" else c)
         counts.append(F.count_if(after).cast("bigint").alias(f"after_fill|{c}"))
-    wide = raw.agg(*counts)
+    wide = both.agg(*counts)
     long = wide.unpivot([], [c for c in wide.columns], "key", "missing")
     parts = F.split(F.col("key"), r"\|")
     return long.select(
@@ -218,12 +219,23 @@ def total_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.total_tracks_tile(fact_of(spark, base_dir))
 
 
+def credits_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per (artist_id, track_id) credit, whether the artist is known or not."""
+    return credited_tracks(inputs.tracks(spark, base_dir))
+
+
+def artists_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per credited artist; equal to reducing the fact, without building it."""
+    return credited_artists(inputs.tracks(spark, base_dir), inputs.artists(spark, base_dir))
+
+
 def total_artists(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.total_artists_tile(fact_of(spark, base_dir))
+    return reports.total_artists_tile(artists_of(spark, base_dir))
 
 
 def total_followers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.total_followers_tile(fact_of(spark, base_dir))
+    artists = artists_of(spark, base_dir)
+    return reports.total_followers_tile(artists, artists)
 
 
 def top_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,48 +243,49 @@ def top_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_artists_by_followers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_artists_by_followers_tile(fact_of(spark, base_dir))
+    artists = artists_of(spark, base_dir)
+    return reports.top_artists_by_followers_tile(artists, artists=artists)
 
 
 def top_artists_by_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_artists_by_popularity_tile(fact_of(spark, base_dir))
+    artists = artists_of(spark, base_dir)
+    return reports.top_artists_by_popularity_tile(artists, artists=artists)
 
 
 def popularity_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.popularity_distribution_tile(fact_of(spark, base_dir))
+    artists = artists_of(spark, base_dir)
+    return reports.popularity_distribution_tile(artists, artists=artists)
 
 
 def top_artists_by_loudness(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_artists_by_loudness_tile(fact_of(spark, base_dir))
+    loudness = reports.mean_loudness(credits_of(spark, base_dir))
+    return reports.top_artists_by_loudness_tile(loudness, known_artists(inputs.artists(spark, base_dir)))
 
 
-def dashboard_report_job(fact: DataFrame, output_dir: str, k: int = reports.DEFAULT_K) -> DataFrame:
-    """Job: all eight tiles from one read of the fact, one dataset per tile.
+def dashboard_report_job(tracks: DataFrame, artists: DataFrame, output_dir: str, k: int = reports.DEFAULT_K) -> DataFrame:
+    """Job: all eight tiles from one pass over the credits, one dataset per tile.
 
-    The fact is reduced once to (artist_id, track_id) pairs, which every tile
+    Credits are reduced once to (artist_id, track_id) pairs, which every tile
     reads from a persisted copy; the long result is written partitioned by
     tile, giving one folder per tile for the dashboard.
     """
-    pairs = fact.groupBy("artist_id", "track_id").agg(
-        F.max("followers").alias("followers"),
-        F.max("artist_popularity").alias("artist_popularity"),
-        F.max("artist_name").alias("artist_name"),
-        F.max("track_popularity").alias("track_popularity"),
-        F.max("track_name").alias("track_name"),
-        F.max(F.when(~F.isnan("loudness"), F.col("loudness"))).alias("loudness"),
-    ).persist()
+    pairs = credited_tracks(tracks).persist()
+    known = known_artists(artists).persist()
     try:
-        tiles = reports.dashboard_tiles(pairs, k)
+        credited = known.join(pairs.select("artist_id").distinct(), "artist_id", "left_semi")
+        with_artist = pairs.join(known.select("artist_id"), "artist_id", "left_semi")
+        tiles = reports.dashboard_tiles(credited, reports.per_track(with_artist), reports.mean_loudness(pairs), k)
         reports.long_report(tiles).write.mode("overwrite").partitionBy("tile").parquet(output_dir)
     finally:
         pairs.unpersist()
-    spark = fact.sparkSession
+        known.unpersist()
+    spark = tracks.sparkSession
     return spark.read.parquet(output_dir).select("tile", "rank", "entity_id", "entity_name", "value")
 
 
 def dashboard_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """All eight tiles in one long result (tile, rank, entity_id, entity_name, value)."""
-    return dashboard_report_job(fact_of(spark, base_dir), new_run_dir(spark, "dashboard"))
+    return dashboard_report_job(inputs.tracks(spark, base_dir), inputs.artists(spark, base_dir), new_run_dir(spark, "dashboard"))
 
 
 def track_artist_id_explode(spark: SparkSession, base_dir: str) -> DataFrame:

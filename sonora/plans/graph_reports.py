@@ -10,9 +10,9 @@ from sonora.operators import collaboration as co
 from sonora.operators import graph
 from sonora.operators import recommendations as rec
 from sonora.operators.catalog import artist_genres
+from sonora.operators.fact import track_credits
 from sonora.plans import inputs
 from sonora.plans.catalog_profiles import ARTIST_GENRE_PAIRS_SQL
-from sonora.plans.fact_reports import fact_of
 from sonora.session import new_run_dir
 
 # DuckDB SQL: the current list per artist.
@@ -194,17 +194,21 @@ def related_artist_hops(spark: SparkSession, base_dir: str) -> DataFrame:
     return hops.select(F.col("id").alias("artist_id"), "hops")
 
 
+def known_credits_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (track_id, artist_id) credits of artists in the artists table."""
+    credits = track_credits(inputs.tracks(spark, base_dir)).distinct().withColumnRenamed("artist_ref", "artist_id")
+    return credits.join(inputs.artists(spark, base_dir).select(F.col("id").alias("artist_id")), "artist_id", "left_semi")
+
+
 def collaboration_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return co.collaboration_pairs(fact_of(spark, base_dir))
+    return co.collaboration_pairs(known_credits_of(spark, base_dir))
 
 
 def top_collaborator_per_artist(spark: SparkSession, base_dir: str) -> DataFrame:
-    return co.top_collaborator(co.collaboration_pairs(fact_of(spark, base_dir)))
+    return co.top_collaborator(co.collaboration_pairs(known_credits_of(spark, base_dir)))
 
 
 def collaboration_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = fact_of(spark, base_dir)
-    nodes = fact.select(F.col("artist_id").alias("id")).distinct()
-    pairs = co.collaboration_pairs(fact).select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst"))
-    comp = graph.connected_components(nodes, pairs)
+    credits = known_credits_of(spark, base_dir)
+    comp = graph.connected_components(credits.select(F.col("artist_id").alias("id")), co.collaboration_links(credits))
     return comp.select(F.col("id").alias("artist_id"), "component")

@@ -5,8 +5,9 @@ by ``mapInArrow``: the task opens the zip from the row's bytes, streams the
 requested CSV member through Python's C-implemented ``csv`` reader and emits
 Arrow batches of raw text records.  Python only unzips and tokenizes; typing,
 validation and everything downstream are Spark expressions.  Archives are
-independent, so the work scales with the number of archives, one task each
-at most; a single archive is bounded by Spark's 2 GiB binary value limit.
+independent and dealt out before they are opened, about one to a task, however
+few files the listing has; a task holds one open archive at a time.  A single
+archive is bounded by Spark's 2 GiB binary value limit.
 
 CSV dialect: UTF-8, header row, comma separated, fields in double quotes may
 hold commas, newlines and doubled quotes.  An empty unquoted field is NULL, a
@@ -71,6 +72,28 @@ class _CapturingLines:
         return text[:-1] if text.endswith("\n") else text
 
 
+#: Longest field that the CSV reader accepts: any that fits into an archive.
+_LONGEST_FIELD = 2**31 - 1
+
+
+def spread(archives: DataFrame) -> DataFrame:
+    """Deal archives out one by one, so that their parsing spreads over tasks.
+
+    A stream can't be counted; its batches are dealt over all cores.
+    """
+    if archives.isStreaming:
+        return archives.repartition(archives.sparkSession.sparkContext.defaultParallelism)
+    return archives.repartition(max(1, archives.count()))
+
+
+def _archive_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One archive row at a time, so that only its content becomes a Python object."""
+    csv.field_size_limit(_LONGEST_FIELD)
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _open_csv(content: bytes, member: str, capture: bool):
     archive = zipfile.ZipFile(io.BytesIO(content))
     names = [i.filename for i in archive.infolist() if i.filename == member]
@@ -103,32 +126,30 @@ def _records_of_member(member: str, columns: list[str], capture: bool):
                 v.clear()
             return batch
 
-        for batch in batches:
-            cols = batch.to_pydict()
-            for path, month, content in zip(cols["path"], cols["extract_month"], cols["content"]):
-                opened = _open_csv(content, member, capture)
-                if opened is None:
-                    continue
-                lines, reader = opened
-                header = next(reader, None)
-                lines.take()
-                if header is None:
-                    continue
-                position = {name: i for i, name in enumerate(header) if name is not None}
-                index = [position.get(c) for c in columns]
-                missing = sum(1 for i in index if i is None)
-                for n, row in enumerate(reader, start=1):
-                    out["path"].append(path)
-                    out["extract_month"].append(month)
-                    out["member"].append(member)
-                    out["record"].append(n)
-                    out["n_fields"].append(len(row))
-                    out["n_header"].append(len(header))
-                    out["missing_columns"].append(missing)
-                    out["fields"].append([row[i] if i is not None and i < len(row) else None for i in index])
-                    out["raw"].append(lines.take())
-                    if len(out["path"]) >= _BATCH_ROWS:
-                        yield flush()
+        for archive in _archive_rows(batches):
+            opened = _open_csv(archive["content"], member, capture)
+            if opened is None:
+                continue
+            lines, reader = opened
+            header = next(reader, None)
+            lines.take()
+            if header is None:
+                continue
+            position = {name: i for i, name in enumerate(header) if name is not None}
+            index = [position.get(c) for c in columns]
+            missing = sum(1 for i in index if i is None)
+            for n, row in enumerate(reader, start=1):
+                out["path"].append(archive["path"])
+                out["extract_month"].append(archive["extract_month"])
+                out["member"].append(member)
+                out["record"].append(n)
+                out["n_fields"].append(len(row))
+                out["n_header"].append(len(header))
+                out["missing_columns"].append(missing)
+                out["fields"].append([row[i] if i is not None and i < len(row) else None for i in index])
+                out["raw"].append(lines.take())
+                if len(out["path"]) >= _BATCH_ROWS:
+                    yield flush()
         if out["path"]:
             yield flush()
 
@@ -143,7 +164,7 @@ def csv_records(archives: DataFrame, member: str, capture_raw: bool = False) ->
     """
     columns = [c for c, _ in MEMBER_COLUMNS[member]]
     source = archives.select("path", "extract_month", "content")
-    return source.mapInArrow(_records_of_member(member, columns, capture_raw), RECORD_SCHEMA)
+    return spread(source).mapInArrow(_records_of_member(member, columns, capture_raw), RECORD_SCHEMA)
 
 
 def _numeric_ok(value: Column, sql_type: str) -> Column:
@@ -195,27 +216,25 @@ def _members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([
         ("path", pa.string()), ("member", pa.string()), ("bytes", pa.int64()), ("records", pa.int64()),
     ])
-    for batch in batches:
-        cols = batch.to_pydict()
+    for row in _archive_rows(batches):
         out: dict[str, list] = {"path": [], "member": [], "bytes": [], "records": []}
-        for path, content in zip(cols["path"], cols["content"]):
-            archive = zipfile.ZipFile(io.BytesIO(content))
-            for info in archive.infolist():
-                records = None
-                if info.filename.endswith(".csv"):
-                    with io.TextIOWrapper(archive.open(info), encoding="utf-8", newline="") as text:
-                        reader = csv.reader(text)
-                        records = max(sum(1 for _ in reader) - 1, 0)
-                out["path"].append(path)
-                out["member"].append(info.filename)
-                out["bytes"].append(info.file_size)
-                out["records"].append(records)
+        archive = zipfile.ZipFile(io.BytesIO(row["content"]))
+        for info in archive.infolist():
+            records = None
+            if info.filename.endswith(".csv"):
+                with io.TextIOWrapper(archive.open(info), encoding="utf-8", newline="") as text:
+                    reader = csv.reader(text)
+                    records = max(sum(1 for _ in reader) - 1, 0)
+            out["path"].append(row["path"])
+            out["member"].append(info.filename)
+            out["bytes"].append(info.file_size)
+            out["records"].append(records)
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
     """Every member of every archive: path, member, uncompressed bytes, CSV record count."""
-    return archives.select("path", "content").mapInArrow(_members_of, MEMBER_SCHEMA)
+    return spread(archives.select("path", "content")).mapInArrow(_members_of, MEMBER_SCHEMA)
 
 
 def month_from_path(path: Column) -> Column:

@@ -124,3 +124,16 @@ def test_change_feed(spark):
     )
     got = sorted(map(tuple, ex.popularity_changes(recs).collect()))
     assert got == [(m2, "x", "removed", 1, None), (m2, "y", "changed", 2, 3), (m2, "z", "added", None, None)]
+
+
+def test_long_fields_load_and_archives_spread_over_tasks(spark):
+    # Made-up archives: one name is longer than the CSV module's own limit.
+    long_name = "n" * 200_000
+    rows = [
+        (f"{i}.zip", datetime.date(2021, 5, 1), make_zip({"artists.csv": f"id,name,popularity,followers,genres\na{i},{long_name},1,1.0,[]\n"}))
+        for i in range(4)
+    ]
+    few = spark.createDataFrame(rows, "path string, extract_month date, content binary").coalesce(1)
+    found = extract_artists(few).select("id", F.length("name"), F.spark_partition_id()).collect()
+    assert sorted(tuple(r)[:2] for r in found) == [(f"a{i}", 200_000) for i in range(4)]
+    assert len({r[2] for r in found}) == 4

@@ -43,3 +43,17 @@ def test_utc_month_ignores_session_zone(spark):
         assert df.select(utc_month(F.col("ts"))).first()[0] == datetime.date(2021, 2, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_very_long_texts_and_lists(spark):
+    # Made-up lists far beyond what a matcher's stack holds.
+    text = '["' + "x" * 100_000 + '"]'
+    genres = "[" + ", ".join(["'pop'"] * 50_000) + "]"
+    df = spark.createDataFrame([(text, genres), (text[:-1], genres[:-1])], "json string, genres string")
+    rows = df.select(F.size(json_string_array(F.col("json"))), F.size(quoted_items(F.col("genres")))).collect()
+    assert [tuple(r) for r in rows] == [(1, 50_000), (None, None)] or [tuple(r) for r in rows] == [(1, 50_000), (-1, -1)]
+
+
+def test_release_dates_end_with_the_text(spark):
+    df = spark.createDataFrame([("1999\n",), ("1975-03\n",), ("1975-03-02\n",), ("1975-03-02",)], "d string")
+    assert [r[0] for r in df.select(valid_release_date(F.col("d"))).collect()] == [False, False, False, True]

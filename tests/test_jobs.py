@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from sonora.operators.fact import build_fact
 from sonora.operators.reports import TILE_NAMES
 from sonora.plans.fact_reports import dashboard_report_job
 from sonora.plans.graph_reports import related_edges_job
@@ -17,7 +16,7 @@ from tests.fixtures import edge_artists, edge_tracks
 
 def test_dashboard_writes_one_folder_per_tile(spark, scratch_dir):
     out = f"{scratch_dir}/tiles"
-    result = dashboard_report_job(build_fact(edge_tracks(spark), edge_artists(spark)), out)
+    result = dashboard_report_job(edge_tracks(spark), edge_artists(spark), out)
     folders = sorted(d for d in os.listdir(out) if d.startswith("tile="))
     assert folders == sorted(f"tile={t}" for t in TILE_NAMES)
     totals = {r.tile: r.value for r in result.where(F.col("entity_id").isNull()).collect()}
