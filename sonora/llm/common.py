@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sonora.session import new_run_dir
 
+#: Name of the struct that carries a table's other columns through an operator.
+CARRIED = "carried"
+
 #: Text bytes that an operator's Python function holds at once.
 BATCH_BYTES = 8 << 20
 
@@ -35,3 +39,19 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             held += length
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def texts_to_cut(docs: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """doc_id, text and a struct of the columns to carry along, without rows that lack an id."""
+    others = [F.struct(*carried).alias(CARRIED)] if carried else []
+    return docs.select(F.col("doc_id").cast("long"), "text", *others).where("doc_id IS NOT NULL")
+
+
+def carried_schema(texts: DataFrame) -> str:
+    """What ``with_carried`` adds to the schema of a Python function's result."""
+    return f", {CARRIED} {texts.schema[CARRIED].dataType.simpleString()}" if CARRIED in texts.columns else ""
+
+
+def with_carried(result: pa.RecordBatch, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``result`` with the carried columns of the batch it was made from, row by row."""
+    return result.append_column(CARRIED, batch.column(CARRIED)) if CARRIED in batch.schema.names else result

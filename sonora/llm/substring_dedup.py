@@ -14,21 +14,23 @@ hashes of their words.
 
 Defined results: null text has no words and stays null; texts shorter than a
 window stay as they are; rows that share a doc_id count as one document's
-windows each, and the copies stay; an empty table gives an empty result.
-Columns other than doc_id and text are ignored.
+windows each, and the copies stay; rows without a doc_id are left out; an empty
+table gives an empty result.
+Columns other than doc_id and text are ignored unless they are to be carried along.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonora.llm.common import text_slices
+from sonora.llm.common import carried_schema, text_slices, texts_to_cut, with_carried
+from sonora.llm.words import WordTable, sequence_hashes
 
 WINDOW = 20
 PERIOD = 13
@@ -37,52 +39,20 @@ COVER = (0, 1, 3, 9)
 #: An anchor starts up to PERIOD - 1 words into a window and must end within it.
 ANCHOR = WINDOW - PERIOD + 1
 
-_REMEMBERED_WORDS = 300_000
-_BASE = 0x9E3779B97F4A7C15  # an odd multiplier
-
 _spans = re.compile(rb"[^ \t-\r]+").finditer
 
 
-class WordHashes(dict):
-    """64-bit hashes of words; remembers a bounded number of them."""
-
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh64_intdigest
-
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxh64_intdigest(word)
-        return value
-
-
-def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Hash of each run of ``length`` words, by doubling: a run is two shorter ones side by side."""
-    power = lambda n: np.uint64(pow(_BASE, n, 1 << 64))
-    double, size, result, done = words, 1, None, 0
-    while size <= length:
-        if length & size:
-            if result is None:
-                result = double
-            else:
-                ahead = double[done:]
-                result = result[: len(ahead)] * power(size) + ahead[: len(result)]
-            done += size
-        double, size = double[:-size] * power(size) + double[size:], 2 * size
-    return result
-
-
 class Slice:
     """The words of several documents, one after the other."""
 
-    def __init__(self, batch: pa.RecordBatch, hashes: WordHashes):
-        texts = [(text or "").encode("utf-8", "replace").split() for text in batch.column("text").to_pylist()]
-        sizes = np.array([len(words) for words in texts], np.int64)
-        self.words = np.fromiter((h for words in texts for h in map(hashes.__getitem__, words)), np.uint64, int(sizes.sum()))
+    def __init__(self, batch: pa.RecordBatch):
+        table = WordTable(batch.column("text"))
+        self.words, self.row = table.hash, table.text
+        sizes = np.bincount(table.text, minlength=batch.num_rows)
         self.begin = np.cumsum(sizes) - sizes
-        self.row = np.repeat(np.arange(len(texts)), sizes)
         self.at = np.arange(len(self.words)) - self.begin[self.row]
         self.left = sizes[self.row] - self.at  # words up to the document's end
-        self.doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[self.row] if len(texts) else np.empty(0, np.int64)
+        self.doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[self.row]
 
 
 def _spread(n: int) -> np.ndarray:
@@ -92,9 +62,8 @@ def _spread(n: int) -> np.ndarray:
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchors at cover positions.  Those repeated within a slice are known to be; only the first still asks others."""
-    hashes = WordHashes()
     for batch in text_slices(batches):
-        part = Slice(batch, hashes)
+        part = Slice(batch)
         if len(part.words) < WINDOW:
             continue
         keys = sequence_hashes(part.words, ANCHOR).view(np.int64)
@@ -105,7 +74,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again[first] = False
         keys[again] = _spread(int(again.sum()))
         yield pa.RecordBatch.from_pydict({
-            "key": keys, "doc_id": part.doc[places], "at": part.at[places].astype(np.int32), "known": count[which] > 1,
+            "key": keys, "at": part.at[places].astype(np.int32), "doc_id": part.doc[places], "known": count[which] > 1,
         })
 
 
@@ -115,9 +84,8 @@ def _candidate_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     Within a slice only the earliest of equal windows asks others; the rest are
     known to be repeats and go on as runs of starts.
     """
-    hashes = WordHashes()
     for batch in text_slices(batches):
-        part = Slice(batch, hashes)
+        part = Slice(batch)
         if len(part.words) < WINDOW:
             continue
         anchors = batch.column("anchors")
@@ -141,8 +109,8 @@ def _candidate_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         place = np.concatenate((one, many))
         yield pa.RecordBatch.from_pydict({
             "key": np.concatenate((keys[~again], _spread(len(many)))),
-            "doc_id": part.doc[place],
             "start": part.at[place].astype(np.int32),
+            "doc_id": part.doc[place],
             "span": np.concatenate((np.ones(len(one)), spans)).astype(np.int32),
             "known": np.arange(len(place)) >= len(one),
         })
@@ -168,7 +136,7 @@ def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         texts, repeats = batch.column("text").to_pylist(), batch.column("repeats").to_pylist()
         found = [_cut((t or "").encode("utf-8", "replace"), r) for t, r in zip(texts, repeats)]
-        yield pa.RecordBatch.from_arrays(
+        result = pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 pa.array([f[0] for f in found], pa.int64()),
@@ -177,22 +145,27 @@ def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ],
             names=["doc_id", "n_words", "n_removed", "text"],
         )
+        yield with_carried(result, batch)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_words, n_removed, text): every document without the passages that occur earlier."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+def remove_repeats(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, n_words, n_removed, text): every document without the passages that occur earlier.
+
+    Columns named in ``carried`` come along in a struct of that name.
+    """
+    texts = texts_to_cut(docs, carried)
     same = Window.partitionBy("key")
-    anchors = texts.mapInArrow(_anchors, "key long, doc_id long, at int, known boolean")
+    anchors = texts.select("doc_id", "text").mapInArrow(_anchors, "key long, at int, doc_id long, known boolean")
     repeated = anchors.withColumn("n", F.count(F.lit(1)).over(same)).where("known OR n > 1")
-    # Both joins below read the same shuffled texts.
+    # Both joins below read the same shuffled texts.  In the rows that are
+    # shuffled, what changes from row to row lies together and so compresses.
     dealt = texts.repartition("doc_id")
     around = repeated.groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
     windows = (
         dealt.join(around, "doc_id", "left")
         .where("anchors IS NOT NULL")
-        .mapInArrow(_candidate_windows, "key long, doc_id long, start int, span int, known boolean")
+        .mapInArrow(_candidate_windows, "key long, start int, doc_id long, span int, known boolean")
     )
     later = windows.withColumn("n", F.row_number().over(same.orderBy("doc_id", "start"))).where("known OR n > 1")
     repeats = later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "span")).alias("repeats"))
-    return dealt.join(repeats, "doc_id", "left").mapInArrow(_remaining, "doc_id long, n_words long, n_removed long, text string")
+    return dealt.join(repeats, "doc_id", "left").mapInArrow(_remaining, "doc_id long, n_words long, n_removed long, text string" + carried_schema(texts))

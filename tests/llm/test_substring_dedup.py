@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
-
 from sonora.llm import substring_dedup as sd
 
 
@@ -28,15 +26,6 @@ def test_every_difference_lies_in_the_cover():
     assert {(a - b) % sd.PERIOD for a in sd.COVER for b in sd.COVER} == set(range(sd.PERIOD))
 
 
-def test_sequence_hashes_tell_runs_apart():
-    words = np.array([5, 7, 5, 7, 5, 9, 5, 7, 5, 7], np.uint64)
-    for length in range(1, 6):
-        runs = [tuple(words[i:i + length]) for i in range(len(words) - length + 1)]
-        hashes = sd.sequence_hashes(words, length).tolist()
-        assert len(hashes) == len(runs)
-        assert all((runs[i] == runs[j]) == (hashes[i] == hashes[j]) for i in range(len(runs)) for j in range(i))
-
-
 def test_documents_against_brute_force(spark):
     rng = random.Random(4)
     fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
