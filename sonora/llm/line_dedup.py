@@ -15,19 +15,19 @@ shingles.  It decides the speed only; any common order gives the same result.
 Defined results: null text has no lines and stays null; lines without a word
 are never removed; of rows that share a doc_id each loses the lines that any of
 them loses; rows without a doc_id are left out; an empty table gives an empty result.  Columns other than
-doc_id and text are ignored.
+doc_id and text are ignored unless they are to be carried along.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonora.llm.common import text_slices
+from sonora.llm.common import carried_schema, stored, text_slices, texts_to_cut, with_carried
 from sonora.llm.words import WordTable, mixed, sequence_hashes
 
 SHINGLE_WORDS = 5
@@ -40,53 +40,74 @@ RARITY_GROUPS = 1 << 16
 TOKEN_PART = 2048
 
 _NEW_LINE = ord("\n")
+_HASH_BITS = 38
+_TOKEN_BITS = 42
 
 
-class LineTokens:
-    """The distinct tokens of every line that has words, in columns ordered by line.
+class Shingles:
+    """The shingles of all lines that have words, and the line that each belongs to.
 
-    row and line: the line's text in the batch and its number there; begin:
-    where each line's tokens start in ``tokens``; size: how many it has.
+    row and line: the line's text in the batch and its number there; owner and
+    hash: a column entry per shingle, repeats included.
     """
 
-    def __init__(self, texts: pa.StringArray, frequency: np.ndarray | None = None):
+    def __init__(self, texts: pa.StringArray):
         table = WordTable(texts)
         breaks = np.flatnonzero(table.data == _NEW_LINE)
         above = np.searchsorted(breaks, table.start) - np.searchsorted(breaks, table.begin)[table.text]
         heads = np.flatnonzero(np.append(True, (np.diff(above) != 0) | (np.diff(table.text) != 0))[: len(above)])
         words = np.diff(np.append(heads, len(above)))
         self.row, self.line = table.text[heads], above[heads]
-        of_line = np.repeat(np.arange(len(heads)), words)
-        left = np.repeat(heads + words, words) - np.arange(len(above))
-        owners, tokens = [], []
-        for length in range(1, SHINGLE_WORDS + 1):
-            at = np.flatnonzero((left >= length) & (words[of_line] >= SHINGLE_WORDS) if length == SHINGLE_WORDS else (left == length) & (words[of_line] == length))
-            owners.append(of_line[at])
-            tokens.append(mixed(sequence_hashes(table.hash, length)[at] + np.uint64(length)) if len(at) else np.empty(0, np.uint64))
-        owner, token = np.concatenate(owners), np.concatenate(tokens)
-        count = np.zeros(len(token)) if frequency is None else frequency[token % np.uint64(RARITY_GROUPS)]
-        order = np.lexsort((token, count, owner))
-        owner, token = owner[order], token[order]
-        fresh = np.append(True, (np.diff(owner) != 0) | (np.diff(token) != 0))[: len(token)]
+        # Where each line's shingles start: all runs of the full length, or the one run that a short line is.
+        count = np.maximum(words - SHINGLE_WORDS + 1, 1)
+        self.owner = np.repeat(np.arange(len(heads)), count)
+        starts = np.arange(len(self.owner)) + np.repeat(heads - (np.cumsum(count) - count), count)
+        self.hash = np.zeros(len(starts), np.uint64)
+        length = np.minimum(words, SHINGLE_WORDS)[self.owner]
+        for n in range(1, SHINGLE_WORDS + 1):
+            if len(at := np.flatnonzero(length == n)):
+                self.hash[at] = mixed(sequence_hashes(table.hash, n)[starts[at]] + np.uint64(n))
+
+
+class LineTokens:
+    """The distinct tokens of every line that has words, ordered by line and within it by rarity.
+
+    A token is a number: first how common its shingle's group is, in powers of
+    two, then the shingle's hash.  begin: where each line's tokens start in
+    ``tokens``; size: how many it has.
+    """
+
+    def __init__(self, texts: pa.StringArray, commonness: np.ndarray):
+        shingles = Shingles(texts)
+        self.row, self.line = shingles.row, shingles.line
+        token = shingles.hash >> np.uint64(64 - _HASH_BITS) | commonness[shingles.hash % np.uint64(RARITY_GROUPS)] << np.uint64(_HASH_BITS)
+        owner = shingles.owner.astype(np.uint64)
+        if len(self.row) <= 1 << 64 - _TOKEN_BITS:
+            both = np.sort(owner << np.uint64(_TOKEN_BITS) | token)  # one number per pair sorts many times faster
+            owner, token = both >> np.uint64(_TOKEN_BITS), both & np.uint64((1 << _TOKEN_BITS) - 1)
+        else:
+            order = np.lexsort((token, owner))
+            owner, token = owner[order], token[order]
+        fresh = np.append(True, (owner[1:] != owner[:-1]) | (token[1:] != token[:-1]))[: len(token)]
         self.tokens = token[fresh]
-        self.size = np.bincount(owner[fresh], minlength=len(heads))
+        self.size = np.bincount(owner[fresh].astype(np.int64), minlength=len(self.row))
         self.begin = np.cumsum(self.size) - self.size
 
 
 def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(RARITY_GROUPS, np.int64)
     for batch in text_slices(batches):
-        tokens = LineTokens(batch.column("text")).tokens
-        counts += np.bincount((tokens % np.uint64(RARITY_GROUPS)).astype(np.int64), minlength=RARITY_GROUPS)
+        counts += np.bincount((Shingles(batch.column("text")).hash % np.uint64(RARITY_GROUPS)).astype(np.int64), minlength=RARITY_GROUPS)
     yield pa.RecordBatch.from_pydict({"place": np.arange(RARITY_GROUPS), "n": counts})
 
 
-def shingle_frequency(texts: DataFrame) -> np.ndarray:
-    """How often the shingles of each hashed group occur in all lines."""
+def shingle_commonness(texts: DataFrame) -> np.ndarray:
+    """How common the shingles of each hashed group are: by how many powers of two above the rarest group."""
     sums = texts.mapInArrow(_count_groups, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(RARITY_GROUPS)
-    frequency[sums["place"].to_numpy()] = sums["n"].to_numpy()
-    return frequency
+    counts = np.zeros(RARITY_GROUPS)
+    counts[sums["place"].to_numpy()] = sums["n"].to_numpy()
+    above = np.log2(np.maximum(counts, 1) / max(1, counts.min()))
+    return np.minimum(above, (1 << _TOKEN_BITS - _HASH_BITS) - 1).astype(np.uint64)
 
 
 def prefix_length(size: np.ndarray) -> np.ndarray:
@@ -94,10 +115,10 @@ def prefix_length(size: np.ndarray) -> np.ndarray:
     return size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
 
 
-def _line_prefixes(frequency: np.ndarray):
+def _line_prefixes(commonness: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            lines = LineTokens(batch.column("text"), frequency)
+            lines = LineTokens(batch.column("text"), commonness)
             if not len(lines.size):
                 continue
             length = prefix_length(lines.size)
@@ -113,12 +134,12 @@ def _line_prefixes(frequency: np.ndarray):
     return run
 
 
-def _wanted_lines(frequency: np.ndarray):
+def _wanted_lines(commonness: np.ndarray):
     """Whole token sets of the lines that a document is asked for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            lines = LineTokens(batch.column("text"), frequency)
+            lines = LineTokens(batch.column("text"), commonness)
             asked = {(row, line) for row, some in enumerate(batch.column("wanted").to_pylist()) for line in some}
             chosen = [i for i, key in enumerate(zip(lines.row.tolist(), lines.line.tolist())) if key in asked]
             docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -134,14 +155,16 @@ def _wanted_lines(frequency: np.ndarray):
     return run
 
 
-def similar_to_earlier(token: int, places: list[tuple[int, int]], sets: list[np.ndarray]) -> list[int]:
-    """Which of the lines holding ``token`` are similar to an earlier one of them; ``sets`` are ordered by rarity."""
+def similar_to_earlier(token: int, places: list[tuple[int, int]], asked: list[bool], sets: list[np.ndarray]) -> list[int]:
+    """Which of the lines asked for are similar to an earlier one that also holds ``token``; ``sets`` are ordered by rarity."""
     order = sorted(range(len(places)), key=places.__getitem__)
     size = np.array([len(sets[i]) for i in order])
     position = np.array([int(np.flatnonzero(sets[i] == token)[0]) for i in order])
     members = [frozenset(sets[i].tolist()) for i in order]
     found = []
     for late in range(1, len(order)):
+        if not asked[order[late]]:
+            continue
         earlier, own = size[:late], size[late]
         # Tokens that both can still share, from this one on.
         room = np.minimum(earlier - position[:late], own - position[late]) + np.minimum(position[:late], position[late])
@@ -159,14 +182,14 @@ def _compare_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def later(rows: pa.Table) -> pa.RecordBatch:
         keys = np.stack([rows[c].to_numpy() for c in ("token", "part_a", "part_b")])
         edges = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        docs, lines = rows["doc_id"].to_numpy(), rows["line"].to_numpy()
+        docs, lines, asked = rows["doc_id"].to_numpy(), rows["line"].to_numpy(), rows["asked"].to_pylist()
         sets = rows["tokens"].combine_chunks()
         ends, flat = sets.offsets.to_numpy(), sets.values.to_numpy()
         gone = []
         for a, b in zip([0, *edges.tolist()], [*edges.tolist(), rows.num_rows]):
             if b - a > 1:
                 some = [flat[ends[i]:ends[i + 1]] for i in range(a, b)]
-                gone += [a + i for i in similar_to_earlier(keys[0, a], list(zip(docs[a:b].tolist(), lines[a:b].tolist())), some)]
+                gone += [a + i for i in similar_to_earlier(keys[0, a], list(zip(docs[a:b].tolist(), lines[a:b].tolist())), asked[a:b], some)]
         return pa.RecordBatch.from_pydict({"doc_id": docs[gone], "line": lines[gone]})
 
     held = None
@@ -193,34 +216,66 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
             texts.append(text)
         removed = [len(set(repeats or ())) for repeats in batch.column("repeats").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
+        result = pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(texts, pa.string())], names=["doc_id", "n_removed", "text"]
         )
+        yield with_carried(result, batch)
 
 
-def remove_similar_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_removed, text): every document without the lines that are similar to an earlier one."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    frequency = shingle_frequency(texts)
-    lines = texts.mapInArrow(_line_prefixes(frequency), "same long, doc_id long, line int, prefix array<long>")
+def remove_similar_lines(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, n_removed, text): every document without the lines that are similar to an earlier one.
+
+    Columns named in ``carried`` come along in a struct of that name.
+    """
+    texts = texts_to_cut(docs, carried)
+    commonness = shingle_commonness(texts.select("text"))
+    lines = stored(
+        texts.select("doc_id", "text").mapInArrow(_line_prefixes(commonness), "same long, doc_id long, line int, prefix array<long>"), "line-prefixes"
+    )
     copies = lines.withColumn("n", F.row_number().over(Window.partitionBy("same").orderBy("doc_id", "line")))
-    tokens = copies.where("n = 1").select("doc_id", "line", F.explode("prefix").alias("token"))
-    shared = tokens.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("token"))).where("n > 1")
-    # All joins with texts read the same shuffled ones.
+    place, token = F.struct("doc_id", "line"), Window.partitionBy("token")
+    shared = (
+        copies.where("n = 1").select("doc_id", "line", F.explode("prefix").alias("token"))
+        .select("*", F.count(F.lit(1)).over(token).alias("n"), F.min(place).over(token).alias("first"))
+        .where("n > 1")
+    )
+    shared = stored(shared, "shared-tokens")
+
+    # All joins with texts read the same shuffled ones, and all joins with sets the same sets.
     dealt = texts.repartition("doc_id")
     wanted = shared.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    sets = dealt.join(wanted, "doc_id", "left").where("wanted IS NOT NULL").mapInArrow(_wanted_lines(frequency), "doc_id long, line int, tokens array<long>")
+    sets = dealt.join(wanted, "doc_id", "left").where("wanted IS NOT NULL").mapInArrow(_wanted_lines(commonness), "doc_id long, line int, tokens array<long>")
+
+    # Most similar lines already resemble the first line of a token they share.
+    pairs = shared.where(place != F.col("first")).select("doc_id", "line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")).distinct()
+    late, early = sets.alias("late"), sets.alias("early")
+    common = F.size(F.array_intersect("late.tokens", "early.tokens"))
+    alike = common >= SIMILARITY * (F.size("late.tokens") + F.size("early.tokens") - common) - 1e-9
+    matched = (
+        pairs.alias("pair")
+        .join(late, (F.col("pair.doc_id") == F.col("late.doc_id")) & (F.col("pair.line") == F.col("late.line")))
+        .join(early, (F.col("first_doc") == F.col("early.doc_id")) & (F.col("first_line") == F.col("early.line")))
+        .select("pair.doc_id", "pair.line", alike.alias("alike"))
+        .groupBy("doc_id", "line")
+        .agg(F.max("alike").alias("similar"))
+    )
+
+    # The others are compared with all earlier lines of their tokens, large groups part by part.
+    rest = matched.where("NOT similar").select("doc_id", "line", F.lit(True).alias("asked"))
+    members = shared.where("n > 2").join(rest, ["doc_id", "line"], "left")
+    members = members.join(members.where("asked").select("token").distinct(), "token", "left_semi")
     parts = F.ceil(F.col("n") / TOKEN_PART)
     own = F.pmod(F.xxhash64("doc_id", "line"), parts)
     met = (
-        shared.select("token", "doc_id", "line", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
-        .select("token", F.least("own", "other").alias("part_a"), F.greatest("own", "other").alias("part_b"), "doc_id", "line")
+        members.select("token", "doc_id", "line", F.coalesce("asked", F.lit(False)).alias("asked"), own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+        .select("token", F.least("own", "other").alias("part_a"), F.greatest("own", "other").alias("part_b"), "doc_id", "line", "asked")
         .join(sets, ["doc_id", "line"])
         .repartition("token", "part_a", "part_b")
         .sortWithinPartitions("token", "part_a", "part_b")
     )
-    similar = met.select("token", "part_a", "part_b", "doc_id", "line", "tokens").mapInArrow(_compare_lines, "doc_id long, line int")
+    late = met.select("token", "part_a", "part_b", "doc_id", "line", "asked", "tokens").mapInArrow(_compare_lines, "doc_id long, line int")
+
     # A later copy of a line goes in any case, so only first ones had to be compared.
-    repeats = copies.where("n > 1").select("doc_id", "line").unionByName(similar.distinct())
-    later = repeats.groupBy("doc_id").agg(F.collect_list("line").alias("repeats"))
-    return dealt.join(later, "doc_id", "left").mapInArrow(_without_lines, "doc_id long, n_removed long, text string")
+    similar = matched.where("similar").select("doc_id", "line").unionByName(late.distinct())
+    later = copies.where("n > 1").select("doc_id", "line").unionByName(similar).groupBy("doc_id").agg(F.collect_list("line").alias("repeats"))
+    return dealt.join(later, "doc_id", "left").mapInArrow(_without_lines, "doc_id long, n_removed long, text string" + carried_schema(texts))
