@@ -134,6 +134,11 @@ def _line_prefixes(commonness: np.ndarray):
     return run
 
 
+def short_tokens(tokens: np.ndarray) -> np.ndarray:
+    """The last 32 bits of tokens: enough to tell apart those of two lines, in half the space."""
+    return tokens.astype(np.uint32).view(np.int32)
+
+
 def _wanted_lines(commonness: np.ndarray):
     """Whole token sets of the lines that a document is asked for."""
 
@@ -147,7 +152,7 @@ def _wanted_lines(commonness: np.ndarray):
                 [
                     pa.array(docs[lines.row[chosen]], pa.int64()),
                     pa.array(lines.line[chosen], pa.int32()),
-                    pa.array([lines.tokens[lines.begin[i]:lines.begin[i] + lines.size[i]].view(np.int64) for i in chosen], pa.list_(pa.int64())),
+                    pa.array([short_tokens(lines.tokens[lines.begin[i]:lines.begin[i] + lines.size[i]]) for i in chosen], pa.list_(pa.int32())),
                 ],
                 names=["doc_id", "line", "tokens"],
             )
@@ -189,7 +194,7 @@ def _compare_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for a, b in zip([0, *edges.tolist()], [*edges.tolist(), rows.num_rows]):
             if b - a > 1:
                 some = [flat[ends[i]:ends[i + 1]] for i in range(a, b)]
-                gone += [a + i for i in similar_to_earlier(keys[0, a], list(zip(docs[a:b].tolist(), lines[a:b].tolist())), asked[a:b], some)]
+                gone += [a + i for i in similar_to_earlier(int(short_tokens(keys[0, a:a + 1])[0]), list(zip(docs[a:b].tolist(), lines[a:b].tolist())), asked[a:b], some)]
         return pa.RecordBatch.from_pydict({"doc_id": docs[gone], "line": lines[gone]})
 
     held = None
@@ -244,7 +249,7 @@ def remove_similar_lines(docs: DataFrame, carried: Sequence[str] = ()) -> DataFr
     # All joins with texts read the same shuffled ones, and all joins with sets the same sets.
     dealt = texts.repartition("doc_id")
     wanted = shared.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    sets = dealt.join(wanted, "doc_id", "left").where("wanted IS NOT NULL").mapInArrow(_wanted_lines(commonness), "doc_id long, line int, tokens array<long>")
+    sets = dealt.join(wanted, "doc_id", "left").where("wanted IS NOT NULL").mapInArrow(_wanted_lines(commonness), "doc_id long, line int, tokens array<int>")
 
     # Most similar lines already resemble the first line of a token they share.
     pairs = shared.where(place != F.col("first")).select("doc_id", "line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")).distinct()
