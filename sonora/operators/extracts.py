@@ -136,37 +136,34 @@ def validity_history(records: DataFrame, value_cols: list[str]) -> DataFrame:
 
 
 def merge_history(history: DataFrame, month_records: DataFrame, value_cols: list[str]) -> DataFrame:
-    """Merge one newer extract month into a validity history.
+    """Merge one extract month into a validity history.
 
-    An id whose values differ from its current version gets that version
-    closed at the month and a new current version; an unchanged id and a
-    rerun of the month leave the history as it is.
+    Each artist of the month is compared with the version that was valid then.
+    If the current one differs, it is closed at the month and a new one starts.
+    Rerunning any month, old or new, finds its own values and changes nothing.
+    A month that was skipped can't be merged once later ones are; that fails.
     """
     month = month_records.select("id", "extract_month", *value_cols).dropDuplicates(["id"]).select(
         F.col("id").alias("artist_id"), F.col("extract_month").alias("m"), *[F.col(c).alias(f"_n_{c}") for c in value_cols]
     )
-    current = history.where("is_current").select("artist_id", "valid_from", *value_cols)
-    cmp = month.join(current, "artist_id", "left")
-    new_cur = F.col("valid_from").isNull() | (
-        (F.col("valid_from") != F.col("m")) & _differs(value_cols, "_n_")
+    m, since, until = F.col("m"), F.col("valid_from"), F.col("valid_to")
+    both = history.join(month, "artist_id", "full").withColumn("_first", F.min("valid_from").over(Window.partitionBy("artist_id")))
+    differs = (since < m) & (until.isNull() | (m < until)) & _differs(value_cols, "_n_")
+    skipped = (differs & until.isNotNull()) | ((m < since) & (since == F.col("_first")))
+    failure = F.raise_error(F.concat(F.lit("later months are merged already; other values came for artist "), F.col("artist_id")))
+
+    def version(start: Column, end: Column, prefix: str = "") -> Column:
+        values = [F.col(f"{prefix}{c}").alias(c) for c in value_cols]
+        return F.struct(start.alias("valid_from"), end.cast("date").alias("valid_to"), end.isNull().alias("is_current"), *values)
+
+    new = version(m, F.lit(None), "_n_")
+    versions = (
+        F.when(F.coalesce(skipped, F.lit(False)), F.array(version(F.coalesce(failure.cast("date"), since), until)))
+        .when(since.isNull(), F.array(new))
+        .when(F.coalesce(differs, F.lit(False)), F.array(version(since, m), new))
+        .otherwise(F.array(version(since, until)))
     )
-    changed = cmp.where(new_cur).select("artist_id", "m", "valid_from", *[f"_n_{c}" for c in value_cols]).persist()
-    closing = changed.where(F.col("valid_from").isNotNull()).select("artist_id", "valid_from", F.col("m").alias("_close"))
-    updated = history.join(closing, ["artist_id", "valid_from"], "left").select(
-        "artist_id",
-        "valid_from",
-        F.coalesce(F.col("_close"), F.col("valid_to")).alias("valid_to"),
-        (F.col("is_current") & F.col("_close").isNull()).alias("is_current"),
-        *value_cols,
-    )
-    added = changed.select(
-        "artist_id",
-        F.col("m").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-        F.lit(True).alias("is_current"),
-        *[F.col(f"_n_{c}").alias(c) for c in value_cols],
-    )
-    return updated.unionByName(added)
+    return both.select("artist_id", F.explode(versions).alias("version")).select("artist_id", "version.*")
 
 
 def changed_ids(before: DataFrame | None, after: DataFrame, columns: list[str]) -> DataFrame:

@@ -35,6 +35,31 @@ def current_lists(related: DataFrame) -> DataFrame:
     ).withColumn("list_size", F.when(F.col("list_size") >= 0, F.col("list_size")))
 
 
+def upsert_lists(current: DataFrame | None, related: DataFrame) -> DataFrame:
+    """Merge new fetches into a table of current lists (artist_id, fetched_at, related, times).
+
+    The latest fetch of an artist wins.  ``times`` holds its distinct fetch
+    times, so that loading a fetch again changes nothing.
+    """
+    fetched = related.select("artist_id", "fetched_at", "related", F.array("fetched_at").alias("times"))
+    both = fetched if current is None else fetched.unionByName(current)
+    merged = both.groupBy("artist_id").agg(
+        F.max(F.struct("fetched_at", "related")).alias("latest"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("times")))).alias("times"),
+    )
+    return merged.select("artist_id", "latest.fetched_at", "latest.related", "times")
+
+
+def list_report(current: DataFrame) -> DataFrame:
+    """Current lists with their sizes (NULL if malformed) and how often they were fetched."""
+    items = json_string_array(F.col("related"))
+    return current.select(
+        "artist_id", "fetched_at", "related",
+        F.when(items.isNotNull(), F.size(items)).cast("bigint").alias("list_size"),
+        F.size("times").cast("bigint").alias("fetches"),
+    )
+
+
 def malformed_fetches(related: DataFrame) -> DataFrame:
     """Fetches whose list is not a JSON array of strings."""
     return distinct_fetches(related).where(json_string_array(F.col("related")).isNull()).select(

@@ -21,6 +21,7 @@ from sonora.sources.sinks import (
     clustered,
     publish,
     register_parquet_table,
+    without_empty_partitions,
     write_clustered_table,
     write_partitions_replacing,
 )
@@ -159,7 +160,7 @@ def extract_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def history_job(
     spark: SparkSession, month_records: DataFrame, history_path: str | None, output_path: str
 ) -> DataFrame:
-    """Job: merge one newer extract month of artist records into the validity history.
+    """Job: merge one extract month of artist records into the validity history.
 
     Changed artists get their current version closed at the month and a new
     current version; the merged history is written as a new version at
@@ -173,13 +174,21 @@ def history_job(
     return spark.read.parquet(output_path)
 
 
-def artist_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validity history of artist values across extracts (all months at once).
+def months_of(archives: DataFrame) -> list:
+    """The extract months at hand, in order; archives are filtered by them before any is opened."""
+    return [row[0] for row in archives.select("extract_month").distinct().orderBy("extract_month").collect()]
 
-    Equal to merging the months in order with ``operators.extracts.merge_history``.
-    """
-    records = extract_artists(inputs.catalog_archives(spark, base_dir))
-    return ex.validity_history(records, ARTIST_VALUES)
+
+def artist_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validity history of artist values, merged month by month."""
+    archives, run = inputs.catalog_archives(spark, base_dir), new_run_dir(spark, "artist_history")
+    history = None
+    for month in months_of(archives):
+        records = extract_artists(archives.where(F.col("extract_month") == month))
+        merged = f"{run}/{month}"
+        history_job(spark, records, history, merged)
+        history = merged
+    return spark.read.parquet(history) if history else ex.validity_history(extract_artists(archives), ARTIST_VALUES)
 
 
 def monthly_fact_job(track_records: DataFrame, artist_records: DataFrame, path: str) -> DataFrame:
@@ -191,8 +200,10 @@ def monthly_fact_job(track_records: DataFrame, artist_records: DataFrame, path:
     fact = build_fact(track_records, artist_records, within="extract_month").withColumnRenamed(
         "extract_month", "snapshot_month"
     )
-    write_partitions_replacing(fact, path, "snapshot_month")
-    return track_records.sparkSession.read.parquet(path).select("snapshot_month", *FACT_NAMES)
+    loaded = track_records.select("extract_month").union(artist_records.select("extract_month")).toDF("snapshot_month")
+    write_partitions_replacing(fact, path, "snapshot_month", loaded)
+    table = without_empty_partitions(track_records.sparkSession.read.parquet(path), "snapshot_month")
+    return table.select("snapshot_month", *FACT_NAMES)
 
 
 def monthly_fact_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,17 +244,14 @@ def merge_fact_month(
 def fact_merge_job(archives: DataFrame, table: str, path: str) -> DataFrame:
     """Job: apply the extract months in order, merging each month's changes into the fact.
 
-    Each month's state is checkpointed, so a stop resumes from the last
-    finished month; the final table is stored clustered by artist_popularity.
+    Each month's archives are opened once, and its state is checkpointed; the
+    final table is stored clustered by artist_popularity.
     """
-    track_records = extract_tracks(archives)
-    artist_records = extract_artists(archives)
-    months = [r[0] for r in track_records.select("extract_month").union(
-        artist_records.select("extract_month")).distinct().orderBy("extract_month").collect()]
     tracks_now = artists_now = fact = None
-    for month in months:
-        t_new = ex.upsert_latest(tracks_now, track_records.where(F.col("extract_month") == month), TRACK_NAMES)
-        a_new = ex.upsert_latest(artists_now, artist_records.where(F.col("extract_month") == month), ARTIST_NAMES)
+    for month in months_of(archives):
+        own = archives.where(F.col("extract_month") == month)
+        t_new = ex.upsert_latest(tracks_now, extract_tracks(own), TRACK_NAMES)
+        a_new = ex.upsert_latest(artists_now, extract_artists(own), ARTIST_NAMES)
         t_new, a_new = cut_lineage(t_new), cut_lineage(a_new)
         t_changed = ex.changed_ids(tracks_now, t_new, TRACK_NAMES)
         a_changed = ex.changed_ids(artists_now, a_new, ARTIST_NAMES)
@@ -256,7 +264,7 @@ def fact_merge_job(archives: DataFrame, table: str, path: str) -> DataFrame:
         tracks_now, artists_now = t_new, a_new
     if fact is None:
         fact = build_fact(
-            track_records.select(*TRACK_NAMES).limit(0), artist_records.select(*ARTIST_NAMES).limit(0)
+            extract_tracks(archives).select(*TRACK_NAMES), extract_artists(archives).select(*ARTIST_NAMES)
         )
     return write_clustered_table(fact, table, path, "artist_popularity", ["artist_id", "track_id"])
 

@@ -118,9 +118,18 @@ def edges_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.ranked_edges(current_lists_of(spark, base_dir))
 
 
+def upsert_lists_job(related: DataFrame, current_path: str | None, output_path: str) -> DataFrame:
+    """Job: merge fetches into the current-lists table at ``current_path`` (None for none yet), as a new version."""
+    spark = related.sparkSession
+    current = spark.read.parquet(current_path) if current_path else None
+    rec.upsert_lists(current, related).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def related_artists_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current list per artist: latest fetch, list size, number of fetches."""
-    return current_lists_of(spark, base_dir)
+    table = upsert_lists_job(inputs.related_artists(spark, base_dir), None, new_run_dir(spark, "current_lists"))
+    return rec.list_report(table)
 
 
 def malformed_related_lists(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ class _CapturingLines:
 
 
 #: Longest field that the CSV reader accepts: any that fits into an archive.
-_LONGEST_FIELD = 2**31 - 1
+LONGEST_FIELD = 2**31 - 1
 
 
 def spread(archives: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def spread(archives: DataFrame) -> DataFrame:
 
 def _archive_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """One archive row at a time, so that only its content becomes a Python object."""
-    csv.field_size_limit(_LONGEST_FIELD)
+    csv.field_size_limit(LONGEST_FIELD)
     for batch in batches:
         for i in range(batch.num_rows):
             yield batch.slice(i, 1).to_pylist()[0]

@@ -79,3 +79,44 @@ def test_history_versions_merge_month_by_month(spark, archives, scratch_dir):
         current = out
     expected = ex.validity_history(records, ej.ARTIST_VALUES)
     assert _rows(spark.read.parquet(current).select(*expected.columns)) == _rows(expected)
+
+
+def test_rerunning_any_month_leaves_the_history_unchanged(spark, scratch_dir):
+    import datetime
+
+    month = lambda m: datetime.date(2021, m, 1)
+    # Made-up values: a changes twice, b appears late, c skips a month.
+    rows = [("a", 1, 1), ("c", 1, 5), ("a", 2, 2), ("b", 2, 7), ("a", 3, 1), ("b", 3, 7), ("c", 3, 5)]
+    records = spark.createDataFrame([(i, month(m), 1.0, "[]", None, p) for i, m, p in rows], "id string, extract_month date, followers double, genres string, name string, popularity bigint")
+    of = lambda m: records.where(records.extract_month == month(m))
+    path = None
+    for n, m in enumerate([1, 2, 3, 1, 2, 3]):
+        table = ej.history_job(spark, of(m), path, f"{scratch_dir}/{n}")
+        path = f"{scratch_dir}/{n}"
+        if n == 2:
+            expected = _rows(table)
+    assert _rows(table) == expected == _rows(ex.validity_history(records, ej.ARTIST_VALUES))
+    late = records.where("id = 'a'").limit(1).selectExpr("id", "date'2021-02-15' AS extract_month", "followers", "genres", "name", "99L AS popularity")
+    with pytest.raises(Exception, match="later months are merged already"):
+        ej.history_job(spark, late, path, f"{scratch_dir}/late")
+
+
+def test_a_reloaded_month_without_rows_is_cleared(spark, archives, scratch_dir):
+    tracks, artists = ej.extract_tracks(archives), ej.extract_artists(archives)
+    before = ej.monthly_fact_job(tracks, artists, f"{scratch_dir}/fact")
+    month = before.first().snapshot_month
+    others = before.where(before.snapshot_month != month).count()
+    after = ej.monthly_fact_job(tracks.where(tracks.extract_month == month), artists.limit(0), f"{scratch_dir}/fact")
+    assert after.count() == others
+
+
+def test_fetches_merge_into_the_current_lists(spark, sf001, scratch_dir):
+    from sonora.operators import recommendations as rec
+    from sonora.plans.graph_reports import upsert_lists_job
+
+    related = load_table(spark, sf001, "related_artists")
+    early = related.where("fetched_at < timestamp'2022-01-01'")
+    upsert_lists_job(early, None, f"{scratch_dir}/1")
+    upsert_lists_job(related, f"{scratch_dir}/1", f"{scratch_dir}/2")
+    again = upsert_lists_job(early, f"{scratch_dir}/2", f"{scratch_dir}/3")
+    assert _rows(rec.list_report(again).select(*rec.current_lists(related).columns)) == _rows(rec.current_lists(related))
