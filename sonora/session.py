@@ -3,7 +3,8 @@
 Jobs that must materialize intermediate results (iterative graph algorithms,
 numbered outputs) write them under the checkpoint folder the cluster names in
 ``spark.checkpoint.dir``, which is shared storage on a real cluster.  Only when
-the session has none is one chosen under the SQL warehouse folder.
+a local session has none is one chosen under the SQL warehouse folder; a cluster
+must name one.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ def work_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_sonora_checkpoints"
     sc.setCheckpointDir(configured)
