@@ -27,6 +27,9 @@ UNDETERMINED = "und"
 #: N-grams in a profile.
 PROFILE_SIZE = 400
 
+#: Text bytes counted at once; the n-grams of a text take some fifty times its size.
+_COUNTED_BYTES = 1 << 20
+
 _CODE_BITS = 21  # of a Unicode code point
 _BREAK = 1  # stands for everything between words
 
@@ -62,7 +65,7 @@ def _ranked(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums n-gram counts over a whole partition, so that few rows are shuffled."""
     count, sums = GramCounter(), {}
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, limit=_COUNTED_BYTES):
         by_lang: dict[str, list[str]] = {}
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
             by_lang.setdefault(lang, []).append(text)
@@ -119,7 +122,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], size: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, nearest = GramCounter(), ProfileDistance(profiles, size)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=_COUNTED_BYTES):
             found = [nearest(*count(text or "")) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
