@@ -14,9 +14,9 @@ result.  Columns other than doc_id and text are ignored.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -61,7 +61,11 @@ class SpacedTextEncoder(dict):
         return packed
 
     def _packed(self, text: str) -> bytes:
-        return np.array(self._library.encode(text, allowed_special=self._special, disallowed_special=()), "<u4").tobytes()
+        if any(map(text.__contains__, self._special)):
+            ids = self._library.encode(text, allowed_special=self._special, disallowed_special=())
+        else:
+            ids = self._library.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         if not text:
