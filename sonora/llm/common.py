@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,6 +47,26 @@ def texts_to_cut(docs: DataFrame, carried: Sequence[str]) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", *others).where("doc_id IS NOT NULL")
 
 
+def for_each_document(texts: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``operator``, which needs a doc_id of its own for every row, to rows that may share some.
+
+    Rows of equal doc_id and text are one document, and each of them gets its
+    result.  Where rows share a doc_id, the operator sees documents numbered in
+    the order of their doc_id, which it finds in ``shared_id``.
+    """
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return operator(texts)
+    rows = texts.withColumn("version", F.xxhash64("text"))
+    versions = rows.select("doc_id", "version").distinct().orderBy("doc_id", "version")
+    numbers = stored(versions.withColumn("number", F.monotonically_increasing_id()), "document-numbers")
+    rows = stored(rows.join(numbers, ["doc_id", "version"]), "numbered-rows")
+    documents = rows.groupBy("number").agg(F.first("doc_id").alias("shared_id"), F.first("text").alias("text"))
+    result = operator(stored(documents.select(F.col("number").alias("doc_id"), "text", "shared_id"), "documents"))
+    others = [c for c in result.columns if c != "doc_id"]
+    carried = [CARRIED] if CARRIED in texts.columns else []
+    return rows.select("number", "doc_id", *carried).join(result.withColumnRenamed("doc_id", "number"), "number").select("doc_id", *others, *carried)
+
+
 def carried_schema(texts: DataFrame) -> str:
     """What ``with_carried`` adds to the schema of a Python function's result."""
     return f", {CARRIED} {texts.schema[CARRIED].dataType.simpleString()}" if CARRIED in texts.columns else ""

@@ -13,9 +13,10 @@ judged on the input, not on what is left of it.  They are compared by 64-bit
 hashes of their words.
 
 Defined results: null text has no words and stays null; texts shorter than a
-window stay as they are; rows that share a doc_id count as one document's
-windows each, and the copies stay; rows without a doc_id are left out; an empty
-table gives an empty result.
+window stay as they are; rows of equal doc_id and text are one document, and
+all of them get its result; where texts share a doc_id, a window that starts at
+a smaller word position is earlier, and equal positions leave both; rows without
+a doc_id are left out; an empty table gives an empty result.
 Columns other than doc_id and text are ignored unless they are to be carried along.
 """
 
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonora.llm.common import carried_schema, text_slices, texts_to_cut, with_carried
+from sonora.llm.common import carried_schema, for_each_document, text_slices, texts_to_cut, with_carried
 from sonora.llm.words import WordTable, sequence_hashes
 
 WINDOW = 20
@@ -53,6 +54,9 @@ class Slice:
         self.at = np.arange(len(self.words)) - self.begin[self.row]
         self.left = sizes[self.row] - self.at  # words up to the document's end
         self.doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[self.row]
+        # Several documents may share the id that decides which of them is earlier.
+        self.shares = "shared_id" in batch.schema.names
+        self.rank = batch.column("shared_id").to_numpy(zero_copy_only=False)[self.row] if self.shares else self.doc
 
 
 def _spread(n: int) -> np.ndarray:
@@ -96,11 +100,11 @@ def _candidate_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         np.add.at(change, np.maximum(anchor - (WINDOW - ANCHOR), part.begin[rows]), 1)
         np.add.at(change, anchor + 1, -1)
         starts = np.flatnonzero((np.cumsum(change[:-1]) > 0) & (part.left >= WINDOW))
-        starts = starts[np.lexsort((part.at[starts], part.doc[starts]))]
+        starts = starts[np.lexsort((part.at[starts], part.rank[starts]))]
         keys = sequence_hashes(part.words, WINDOW).view(np.int64)[starts]
-        _, first = np.unique(keys, return_index=True)
-        again = np.ones(len(keys), bool)
-        again[first] = False
+        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        earliest = starts[first[which]]
+        again = (part.rank[starts] != part.rank[earliest]) | (part.at[starts] != part.at[earliest])
         later = starts[again]
         fresh = np.append(True, (np.diff(later) != 1) | (np.diff(part.row[later]) != 0))[: len(later)]
         heads = np.flatnonzero(fresh)
@@ -113,7 +117,7 @@ def _candidate_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             "doc_id": part.doc[place],
             "span": np.concatenate((np.ones(len(one)), spans)).astype(np.int32),
             "known": np.arange(len(place)) >= len(one),
-        })
+        } | ({"shared_id": part.rank[place]} if part.shares else {}))
 
 
 def _cut(data: bytes, repeats: list[dict]) -> tuple[int, int, bytes]:
@@ -153,7 +157,11 @@ def remove_repeats(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
 
     Columns named in ``carried`` come along in a struct of that name.
     """
-    texts = texts_to_cut(docs, carried)
+    return for_each_document(texts_to_cut(docs, carried), _without_repeats)
+
+
+def _without_repeats(texts: DataFrame) -> DataFrame:
+    shares = "shared_id" in texts.columns
     same = Window.partitionBy("key")
     anchors = texts.select("doc_id", "text").mapInArrow(_anchors, "key long, at int, doc_id long, known boolean")
     repeated = anchors.withColumn("n", F.count(F.lit(1)).over(same)).where("known OR n > 1")
@@ -164,8 +172,8 @@ def remove_repeats(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     windows = (
         dealt.join(around, "doc_id", "left")
         .where("anchors IS NOT NULL")
-        .mapInArrow(_candidate_windows, "key long, start int, doc_id long, span int, known boolean")
+        .mapInArrow(_candidate_windows, "key long, start int, doc_id long, span int, known boolean" + ", shared_id long" * shares)
     )
-    later = windows.withColumn("n", F.row_number().over(same.orderBy("doc_id", "start"))).where("known OR n > 1")
+    later = windows.withColumn("n", F.rank().over(same.orderBy("shared_id" if shares else "doc_id", "start"))).where("known OR n > 1")
     repeats = later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "span")).alias("repeats"))
     return dealt.join(repeats, "doc_id", "left").mapInArrow(_remaining, "doc_id long, n_words long, n_removed long, text string" + carried_schema(texts))

@@ -51,3 +51,20 @@ def test_what_is_left_keeps_its_lines(spark):
     df = spark.createDataFrame([(1, shared), (2, f"one\ntwo {shared}\nthree\n\nfour"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: r.text for r in sd.remove_repeats(df).collect()}
     assert got == {1: shared, 2: "one\ntwo three\n\nfour", 3: None}
+
+
+def test_rows_that_share_a_doc_id(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    shared, twice = words("s", 25), words("t", 30)
+    rows = [
+        (1, twice, "a"), (1, twice, "b"),  # one document on two rows
+        (2, f"{shared} {words('u', 40)}", "c"), (2, f"{shared} end", "d"), (2, f"{words('v', 3)} {shared}", "e"),
+        (3, f"{twice} rest", "f"), (3, f"{twice} rest", "g"), (4, None, "h"), (4, None, "i"),
+    ]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for parts in (1, 5):
+        got = {r.carried.source: (r.doc_id, r.n_removed, r.text) for r in sd.remove_repeats(df.repartition(parts), ["source"]).collect()}
+        assert got == {
+            "a": (1, 0, twice), "b": (1, 0, twice), "c": (2, 0, rows[2][1]), "d": (2, 0, rows[3][1]), "e": (2, 25, "v0 v1 v2 "),
+            "f": (3, 30, "rest"), "g": (3, 30, "rest"), "h": (4, 0, None), "i": (4, 0, None),
+        }
