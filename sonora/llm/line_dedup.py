@@ -13,9 +13,10 @@ Rarity comes from shingle counts over all documents, kept for hashed groups of
 shingles.  It decides the speed only; any common order gives the same result.
 
 Defined results: null text has no lines and stays null; lines without a word
-are never removed; of rows that share a doc_id each loses the lines that any of
-them loses; rows without a doc_id are left out; an empty table gives an empty result.  Columns other than
-doc_id and text are ignored unless they are to be carried along.
+are never removed; rows of equal doc_id and text are one document, and all of
+them get its result; different texts of one doc_id follow each other in a fixed
+order; rows without a doc_id are left out; an empty table gives an empty result.
+Columns other than doc_id and text are ignored unless they are to be carried along.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonora.llm.common import carried_schema, stored, text_slices, texts_to_cut, with_carried
+from sonora.llm.common import carried_schema, for_each_document, stored, text_slices, texts_to_cut, with_carried
 from sonora.llm.words import WordTable, mixed, sequence_hashes
 
 SHINGLE_WORDS = 5
@@ -232,7 +233,10 @@ def remove_similar_lines(docs: DataFrame, carried: Sequence[str] = ()) -> DataFr
 
     Columns named in ``carried`` come along in a struct of that name.
     """
-    texts = texts_to_cut(docs, carried)
+    return for_each_document(texts_to_cut(docs, carried), _without_similar_lines)
+
+
+def _without_similar_lines(texts: DataFrame) -> DataFrame:
     commonness = shingle_commonness(texts.select("text"))
     lines = stored(
         texts.select("doc_id", "text").mapInArrow(_line_prefixes(commonness), "same long, doc_id long, line int, prefix array<long>"), "line-prefixes"

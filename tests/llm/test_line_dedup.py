@@ -55,6 +55,15 @@ def test_documents_against_brute_force(spark, monkeypatch):
     assert ld.remove_similar_lines(df.limit(0)).count() == 0
 
 
+def test_rows_that_share_a_doc_id(spark):
+    rows = [(1, "a b c\nd e f", "a"), (1, "a b c\nd e f", "b"), (2, "g h\ni j", "c"), (2, "k l\ng h", "d"), (3, "d e f\nm", "e"), (3, "d e f\nm", "f")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = {r.carried.source: (r.doc_id, r.n_removed, r.text) for r in ld.remove_similar_lines(df, ["source"]).collect()}
+    both = {k: got.pop(k) for k in "cd"}  # only one of these texts keeps the line that they share
+    assert got == {"a": (1, 0, rows[0][1]), "b": (1, 0, rows[0][1]), "e": (3, 1, "m"), "f": (3, 1, "m")}
+    assert both in ({"c": (2, 0, "g h\ni j"), "d": (2, 1, "k l")}, {"c": (2, 1, "i j"), "d": (2, 0, "k l\ng h")})
+
+
 def test_prefix_is_long_enough_for_any_similar_line():
     for size in range(1, 60):
         # A set that lacks all tokens of the prefix shares too few.
