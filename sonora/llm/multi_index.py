@@ -11,8 +11,8 @@ recall: for vectors without structure half of the rows must be looked at to find
 nineteen in twenty neighbours, for clustered ones far fewer.
 
 Defined results: vectors that are null, zero or hold a null or non-finite
-component take no part, nor do those of another length than the sample's first;
-ties go to the smaller vec_id; a row is never its own neighbour; an empty table
+component take no part; vectors of different lengths don't meet, and each length
+has an index of its own; ties go to the smaller vec_id; a row is never its own neighbour; an empty table
 gives an empty result.
 """
 
@@ -131,14 +131,20 @@ def nearest_approximately(table: DataFrame, is_query: Column, k: int = 20, visit
     ``is_query`` is a condition on vec_id.
     """
     vectors = usable_vectors(table).where(F.exists("vector", lambda x: x != 0))
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()["vector"].to_pylist()
-    if not sample:
-        return ranked(vectors.select(F.col("vec_id").alias("query_id"), "vec_id", F.lit(0.0).alias("score")), k)
-    dimensions = len(sample[0])
-    sample = np.array([v for v in sample if len(v) == dimensions])
+    lengths = sorted(row[0] for row in vectors.select(F.size("vector")).distinct().collect())
+    found = vectors.select(F.col("vec_id").alias("query_id"), "vec_id", F.lit(0.0).alias("score")).limit(0)
+    for dimensions in lengths:
+        found = found.unionByName(_found_neighbours(vectors.where(F.size("vector") == dimensions), dimensions, is_query, k, visited))
+    return ranked(found, k)
+
+
+def _found_neighbours(vectors: DataFrame, dimensions: int, is_query: Column, k: int, visited: float) -> DataFrame:
+    """(query_id, vec_id, score) of the best rows in each visited part of an index over vectors of one length."""
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()["vector"]
+    sample = matrix(sample, "f8")
     middle = dimensions // 2
     halves = fit_centroids(sample[:, :middle]), fit_centroids(sample[:, middle:])
-    cells = stored(vectors.where(F.size("vector") == dimensions).mapInArrow(_assign(halves), _CELLS), "multi-index")
+    cells = stored(vectors.mapInArrow(_assign(halves), _CELLS), "multi-index")
 
     held = np.zeros((CENTROIDS, CENTROIDS), np.int64)
     for row in cells.groupBy("first", "second").count().collect():
@@ -154,5 +160,4 @@ def nearest_approximately(table: DataFrame, is_query: Column, k: int = 20, visit
     )
     rows = cells.select("first", every_block(query_blocks).alias("query_block"), F.pmod(F.xxhash64("vec_id"), row_blocks).cast("int").alias("row_block"), "vec_id", "vector", "second")
     cell = ["first", "query_block", "row_block"]
-    found = queries.groupBy(*cell).cogroup(rows.groupBy(*cell)).applyInArrow(_rerank(k), "query_id long, vec_id long, score double")
-    return ranked(found, k)
+    return queries.groupBy(*cell).cogroup(rows.groupBy(*cell)).applyInArrow(_rerank(k), "query_id long, vec_id long, score double")

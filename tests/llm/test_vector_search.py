@@ -77,6 +77,15 @@ def test_all_rows_visited_gives_the_exact_result(small, monkeypatch):
     assert multi_index.nearest_approximately(small.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_every_length_is_searched(spark):
+    rng = np.random.default_rng(6)
+    rows = {i: rng.normal(size=3 if i % 3 else 5).astype("f4").astype(float).tolist() for i in range(40)}
+    table = spark.createDataFrame([(i, v, "") for i, v in rows.items()], SCHEMA)
+    got = neighbours(multi_index.nearest_approximately(table, F.col("vec_id") < 4, visited=1.0).collect())
+    expected = brute_force(rows, lambda i: i < 4, 20)
+    assert {q: [i for i, _ in found] for q, found in got.items()} == {q: [i for i, _ in found] for q, found in expected.items()}
+
+
 def test_recall(spark, sf01, monkeypatch):
     monkeypatch.setattr(multi_index, "LEAST_VISITED", 0)
     table = load_table(spark, sf01, "embeddings")
