@@ -18,8 +18,14 @@ from sonora.sources.tables import load_table
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letter go."""
-    found = language_id.identify_languages(docs, language_id.learn_profiles(docs))
+    """Documents whose language can be told; texts that are null or have no letter go.
+
+    If no document names its language, there is nothing to compare with, and all others stay.
+    """
+    profiles = language_id.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs, profiles)
     known = found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc_id")
     return docs.join(known, "doc_id", "left_semi").select(*docs.columns)
 

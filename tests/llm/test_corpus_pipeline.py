@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as cp
 
@@ -45,6 +46,11 @@ def test_stages_take_effect_one_after_the_other(spark, corpus, tmp_path):
     assert sum(len(np.frombuffer(r.token_ids, "<u4")) for r in rows) == sum({r.doc_id: r.doc_tokens for r in rows}.values())
 
 
+def test_documents_without_languages_stay(spark, corpus):
+    kept = cp.in_a_known_language(spark, corpus.withColumn("lang", F.lit(None).cast("string")), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7, 8, 9]
+
+
 def test_whole_run_and_an_empty_table(spark, sf001, corpus):
     assert cp.run(spark, sf001).count() > 0
     empty = corpus.limit(0)
