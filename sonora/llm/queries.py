@@ -11,10 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonora.llm import bpe, exact_search, language_id, line_dedup, multi_index, packing, simhash_dedup, substring_dedup, toxicity
+from sonora.llm import bpe, exact_search, language_id, line_dedup, multi_index, packing, simhash_dedup, substring_dedup, token_counts, toxicity
 from sonora.sources.tables import load_table
 
 
+#: Tokens that a document may have before it is marked as too long.
+TOKEN_LIMIT = 4096
+
+
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -98,3 +102,9 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they are more than ``TOKEN_LIMIT``."""
+    counts = token_counts.count_tokens(load_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
