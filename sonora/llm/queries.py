@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonora.llm import bpe, exact_search, language_id, line_dedup, multi_index, packing, simhash_dedup, substring_dedup, token_counts, toxicity
+from sonora.llm import bpe, exact_search, language_id, line_dedup, merkle, multi_index, packing, simhash_dedup, substring_dedup, token_counts, toxicity
 from sonora.sources.tables import load_table
 
 
@@ -108,3 +108,23 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens of every document, and whether they are more than ``TOKEN_LIMIT``."""
     counts = token_counts.count_tokens(load_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, tried on copies of which about half lack their line breaks.
+
+    A proof holds for a copy exactly if nothing was taken from it.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    docs = load_table(spark, base_dir, "documents")
+    tampered = F.when(fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select(
+        "doc_id", "source",
+        merkle.leaf_digest(*fields, F.col("text")).alias("leaf"),
+        merkle.leaf_digest(*fields, tampered).alias("copy"),
+    )
+    return merkle.prove(leaves).select(
+        "doc_id", "leaf", "subroot", "root",
+        merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        merkle.folded(F.col("copy"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
