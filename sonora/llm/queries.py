@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonora.llm import bpe, exact_search, language_id, line_dedup, merkle, multi_index, packing, simhash_dedup, substring_dedup, token_counts, toxicity
+from sonora.llm import bpe, collocations, exact_search, language_id, line_dedup, merkle, multi_index, packing, simhash_dedup, substring_dedup, token_counts, toxicity
 from sonora.sources.tables import load_table
 
 
@@ -128,3 +128,8 @@ def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
         merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
         merkle.folded(F.col("copy"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(load_table(spark, base_dir, "documents"))
