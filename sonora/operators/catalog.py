@@ -53,11 +53,14 @@ def genre_artist_stats(artists: DataFrame) -> DataFrame:
 def genre_track_stats(credits: DataFrame, artists: DataFrame) -> DataFrame:
     """Per genre: distinct tracks crediting an artist of the genre and their mean popularity.
 
-    ``credits`` has one row per (artist_id, track_id) with track_popularity,
-    which is the same for all artists of a track.
+    ``credits`` has one row per (artist_id, track_id) with track_popularity.  A
+    track listed again with other artists may have another popularity there, so
+    its greatest one is taken over all credits of known artists first.
     """
-    pairs = credits.join(artist_genres(artists).select("artist_id", "genre"), "artist_id")
-    tracks = pairs.groupBy("track_id", "genre").agg(F.max("track_popularity").alias("popularity"))
+    known = artists.select(F.col("id").alias("artist_id")).distinct()
+    popularity = credits.join(known, "artist_id", "left_semi").groupBy("track_id").agg(F.max("track_popularity").alias("popularity"))
+    pairs = credits.select("artist_id", "track_id").join(artist_genres(artists).select("artist_id", "genre"), "artist_id")
+    tracks = pairs.select("track_id", "genre").distinct().join(popularity, "track_id")
     return tracks.groupBy("genre").agg(
         F.count(F.lit(1)).cast("bigint").alias("tracks"), F.avg("popularity").alias("avg_popularity")
     )
