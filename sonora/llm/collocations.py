@@ -38,15 +38,19 @@ LONGEST = 3
 #: Buckets of the first pass, as a power of two.  More of them list fewer phrases in vain.
 BUCKET_BITS = 28
 
-#: Phrases in one trie, at most.
-PHRASES_PER_TRIE = 1 << 21
+#: Phrases in one trie, at most, and tries that are counted in one pass over the texts.
+PHRASES_PER_TRIE = 1 << 19
+TRIES_AT_ONCE = 6
 
 _BLOCK_BITS = 16  # buckets that are added up together
 _DIGITS = (16, 8, 0)  # a word's number is spelled in these bytes, each a step in the trie
 
+_TRIE_ARRAYS = {"words": np.uint64, "base": np.int32, "check": np.int32, "accepts": np.int32, "numbers": np.int64}
+
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A"):ord("Z") + 1] += 32
 _PLAIN[[ord(c) for c in ".,;:!?\x0b\x0c\r"]] = ord("\n")
+_PLAIN[ord("\t")] = ord(" ")
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StringArray, list[str]]]:
@@ -88,9 +92,18 @@ class Text:
         hashes = sequence_hashes(self.keys, length) if len(places) else self.keys
         return places, (mixed(hashes[places]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
-    def spelled(self, place: int, length: int) -> str:
-        """A phrase with one space between its words."""
-        return b" ".join(self.words.data[self.words.start[place]:self.words.end[place + length - 1]].tobytes().split()).decode("utf-8", "replace")
+    def spelled(self, places: np.ndarray, length: int) -> pa.StringArray:
+        """The phrases of so many words that begin at these places, with one space between words."""
+        words = self.words
+        begin, end = words.start[places], words.end[places + length - 1]
+        size = end - begin
+        letters = reduce(np.add, (words.end[places + i] - words.start[places + i] for i in range(length)))
+        offsets = np.concatenate(([0], np.cumsum(size)))
+        data = words.data[np.repeat(begin - offsets[:-1], size) + np.arange(offsets[-1])]
+        result = pa.StringArray.from_buffers(len(places), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+        if (size > letters + length - 1).any():
+            result = pa.compute.replace_substring_regex(result, " +", " ")
+        return result
 
 
 def _hot_buckets(texts: DataFrame, least: int) -> np.ndarray:
@@ -133,7 +146,7 @@ def _possible_phrases(texts: DataFrame, least: int) -> DataFrame:
         hot = shared.value
         for part in _parts(batches):
             text = Text(*part)
-            langs, phrases = list(text.langs), [""] * len(text.langs)
+            langs, phrases = [np.arange(len(text.langs))], [pa.array([""] * len(text.langs), pa.string())]
             shorter = np.ones(len(text.keys) + 1, bool)
             for length in range(1, LONGEST + 1):
                 places, buckets = text.phrases(length)
@@ -144,9 +157,10 @@ def _possible_phrases(texts: DataFrame, least: int) -> DataFrame:
                 # Phrases that share a bucket in these texts may differ, so their full hashes tell them apart.
                 full = sequence_hashes(text.keys, length)[places] if len(places) else buckets
                 first = places[np.unique(full, return_index=True)[1]]
-                langs += [text.langs[i] for i in text.lang[first]]
-                phrases += [text.spelled(place, length) for place in first.tolist()]
-            yield pa.RecordBatch.from_pydict({"lang": pa.array(langs, pa.string()), "phrase": pa.array(phrases, pa.string())})
+                langs.append(text.lang[first])
+                phrases.append(text.spelled(first, length))
+            names = pa.array(text.langs, pa.string()).take(pa.array(np.concatenate(langs)))
+            yield pa.RecordBatch.from_pydict({"lang": names, "phrase": pa.concat_arrays(phrases)})
 
     return texts.mapInArrow(listed, "lang string, phrase string").distinct()
 
@@ -167,6 +181,11 @@ class PhraseTrie:
     accepts: np.ndarray
     numbers: np.ndarray
 
+    @classmethod
+    def stored(cls, row: dict[str, bytes]) -> PhraseTrie:
+        """From the bytes of each array."""
+        return cls(**{name: np.frombuffer(row[name], kind) for name, kind in _TRIE_ARRAYS.items()})
+
     @classmethod
     def of(cls, phrases: pa.StringArray, langs: list[str], numbers: np.ndarray) -> PhraseTrie:
         text = Text(phrases, langs)
@@ -255,26 +274,42 @@ def _placed(parent: np.ndarray, symbol: np.ndarray, words: int) -> tuple[np.ndar
     return slot, base_at, check
 
 
+def _trie_row(phrases: pa.Table) -> pa.Table:
+    """A trie of these phrases as one row of arrays."""
+    names = phrases.column("phrase").combine_chunks(), phrases.column("lang").to_pylist()
+    trie = PhraseTrie.of(*names, phrases.column("number").to_numpy())
+    return pa.table({name: pa.array([getattr(trie, name).astype(kind, copy=False).tobytes()]) for name, kind in _TRIE_ARRAYS.items()})
+
+
 def _counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``phrases`` with ``a``, their exact number of occurrences."""
+    """``phrases`` with ``a``, their exact number of occurrences.
+
+    Tries are built by the executors; a few at a time are broadcast and counted in one pass.
+    """
     spark = texts.sparkSession
     numbered = stored(phrases.withColumn("number", F.monotonically_increasing_id()), "phrases")
     tries = -(-numbered.count() // (PHRASES_PER_TRIE * 7 // 8))  # hashes deal unevenly, by far less than an eighth
-    sums = []
-    for number in range(tries):
-        dealt = numbered.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)) == number).toArrow().combine_chunks()
-        names = dealt.column("phrase").combine_chunks(), dealt.column("lang").to_pylist()
-        shared = spark.sparkContext.broadcast(PhraseTrie.of(*names, dealt.column("number").to_numpy()))
+    if not tries:
+        return phrases.withColumn("a", F.lit(0).cast("long"))
+    dealt = numbered.withColumn("trie", F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)))
+    arrays = ", ".join(f"{name} binary" for name in _TRIE_ARRAYS)
+    built = stored(dealt.groupBy("trie").applyInArrow(_trie_row, arrays).withColumn("at", F.monotonically_increasing_id()), "phrase-tries")
+    places, sums = [row.at for row in built.select("at").collect()], []
+    for first in range(0, len(places), TRIES_AT_ONCE):
+        shared = [spark.sparkContext.broadcast(built.where(F.col("at") == at).first().asDict()) for at in places[first:first + TRIES_AT_ONCE]]
 
         def summed(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            trie = shared.value
-            total = reduce(np.add, (trie.count(Text(*part)) for part in _parts(batches)), np.zeros(len(trie.numbers), np.int64))
-            found = np.flatnonzero(total)
-            yield pa.RecordBatch.from_pydict({"number": trie.numbers[found], "a": total[found]})
+            tries = [PhraseTrie.stored(row.value) for row in shared]
+            totals = [np.zeros(len(trie.numbers), np.int64) for trie in tries]
+            for part in _parts(batches):
+                text = Text(*part)
+                for trie, total in zip(tries, totals):
+                    total += trie.count(text)
+            for trie, total in zip(tries, totals):
+                found = np.flatnonzero(total)
+                yield pa.RecordBatch.from_pydict({"number": trie.numbers[found], "a": total[found]})
 
         sums.append(texts.mapInArrow(summed, "number long, a long"))
-    if not sums:
-        return phrases.withColumn("a", F.lit(0).cast("long"))
     total = reduce(DataFrame.unionByName, sums).groupBy("number").agg(F.sum("a").alias("a"))
     return numbered.join(total, "number").drop("number")
 
