@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +37,10 @@ UNDETERMINED = "und"
 LONGEST = 3
 
 #: Buckets of the first pass, as a power of two.  More of them list fewer phrases in vain.
-BUCKET_BITS = 28
+BUCKET_BITS = 27
 
 #: Phrases in one trie, at most, and tries that are counted in one pass over the texts.
-PHRASES_PER_TRIE = 1 << 19
+PHRASES_PER_TRIE = 1 << 18
 TRIES_AT_ONCE = 6
 
 _BLOCK_BITS = 16  # buckets that are added up together
@@ -250,7 +251,7 @@ def _placed(parent: np.ndarray, symbol: np.ndarray, words: int) -> tuple[np.ndar
     order = np.argsort(parent, kind="stable")
     sorted_symbols = symbol[order]
     nodes, begin, size = np.unique(parent[order], return_index=True, return_counts=True)
-    slots = words + 2 * len(parent) + 1024
+    slots = words + 3 * len(parent) // 2 + 1024
     base, taken, claim = np.zeros(words + len(parent), np.int64), np.arange(slots) < words, np.zeros(slots, np.int32)
     draw = np.random.default_rng(len(parent))
     for least in (128, 64, 32, 16, 8, 4, 2, 1):
@@ -274,11 +275,18 @@ def _placed(parent: np.ndarray, symbol: np.ndarray, words: int) -> tuple[np.ndar
     return slot, base_at, check
 
 
-def _trie_row(phrases: pa.Table) -> pa.Table:
-    """A trie of these phrases as one row of arrays."""
-    names = phrases.column("phrase").combine_chunks(), phrases.column("lang").to_pylist()
-    trie = PhraseTrie.of(*names, phrases.column("number").to_numpy())
-    return pa.table({name: pa.array([getattr(trie, name).astype(kind, copy=False).tobytes()]) for name, kind in _TRIE_ARRAYS.items()})
+def _tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tries of phrases that come in order, each as one row of arrays; neighbours share most of their way."""
+    held, size = [], 0
+    for batch in chain(batches, [None]):
+        if size and (batch is None or size + batch.num_rows > PHRASES_PER_TRIE):
+            phrases, held, size = pa.Table.from_batches(held), [], 0
+            names = phrases.column("phrase").combine_chunks(), phrases.column("lang").to_pylist()
+            trie = PhraseTrie.of(*names, phrases.column("number").to_numpy())
+            yield pa.RecordBatch.from_pydict({name: pa.array([getattr(trie, name).astype(kind, copy=False).tobytes()]) for name, kind in _TRIE_ARRAYS.items()})
+        if batch is not None:
+            held.append(batch)
+            size += batch.num_rows
 
 
 def _counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -288,12 +296,9 @@ def _counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """
     spark = texts.sparkSession
     numbered = stored(phrases.withColumn("number", F.monotonically_increasing_id()), "phrases")
-    tries = -(-numbered.count() // (PHRASES_PER_TRIE * 7 // 8))  # hashes deal unevenly, by far less than an eighth
-    if not tries:
-        return phrases.withColumn("a", F.lit(0).cast("long"))
-    dealt = numbered.withColumn("trie", F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)))
+    ordered = numbered.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
     arrays = ", ".join(f"{name} binary" for name in _TRIE_ARRAYS)
-    built = stored(dealt.groupBy("trie").applyInArrow(_trie_row, arrays).withColumn("at", F.monotonically_increasing_id()), "phrase-tries")
+    built = stored(ordered.mapInArrow(_tries, arrays).withColumn("at", F.monotonically_increasing_id()), "phrase-tries")
     places, sums = [row.at for row in built.select("at").collect()], []
     for first in range(0, len(places), TRIES_AT_ONCE):
         shared = [spark.sparkContext.broadcast(built.where(F.col("at") == at).first().asDict()) for at in places[first:first + TRIES_AT_ONCE]]
@@ -310,6 +315,8 @@ def _counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"number": trie.numbers[found], "a": total[found]})
 
         sums.append(texts.mapInArrow(summed, "number long, a long"))
+    if not sums:
+        return phrases.withColumn("a", F.lit(0).cast("long"))
     total = reduce(DataFrame.unionByName, sums).groupBy("number").agg(F.sum("a").alias("a"))
     return numbered.join(total, "number").drop("number")
 

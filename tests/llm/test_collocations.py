@@ -48,10 +48,7 @@ def texts(seed: int, n: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("phrases_per_trie,batch_bytes", [(1 << 21, 8 << 20), (100, 2000)])
-def test_phrases_against_a_plain_search(spark, monkeypatch, phrases_per_trie, batch_bytes):
-    monkeypatch.setattr(co, "PHRASES_PER_TRIE", phrases_per_trie)
-    monkeypatch.setattr(co, "BATCH_BYTES", batch_bytes)
+def test_phrases_against_a_plain_search(spark):
     rows = texts(1, 600) + [(None, "en"), ("", "en"), ("", "xx"), (" \t", None), ("again and " * 9000, "de"), ("far away. " * 4000, "fr")] * 2
     df = spark.createDataFrame([(*r, "p") for r in rows], "text string, lang string, phrase string").repartition(3)
     got = sorted(map(tuple, co.collocations(df).collect()))
@@ -76,3 +73,24 @@ def test_trie_counts_many_phrases():
     counts = Counter(" ".join(text[i:i + n]) for n in (1, 2, 3) for i in range(len(text) - n + 1))
     counts[""] = len(text)
     assert trie.count(co.Text(pa.array([" ".join(text)]), ["en"])).tolist() == [counts[p] for p in phrases]
+
+
+def test_tries_hold_a_bounded_number_of_phrases(monkeypatch):
+    monkeypatch.setattr(co, "PHRASES_PER_TRIE", 100)
+    batches = [pa.RecordBatch.from_pydict({"lang": ["en"] * 40, "phrase": [f"p{i} q{j}" for j in range(40)], "number": range(40 * i, 40 * i + 40)}) for i in range(6)]
+    tries = [co.PhraseTrie.stored(row) for batch in co._tries(iter(batches)) for row in batch.to_pylist()]
+    assert [len(trie.numbers) for trie in tries] == [80, 80, 80]
+    text = co.Text(pa.array(["p0 q1 p3 q39 q1 p5 q0"]), ["en"])
+    assert {int(n) for trie in tries for n in trie.numbers[trie.count(text) > 0]} == {1, 159, 200}
+
+
+def test_long_texts_are_cut_between_pieces(monkeypatch):
+    monkeypatch.setattr(co, "BATCH_BYTES", 50)
+    # Made up: long pieces, no break at all, breaks only.
+    given = ["one two, three. " * 30, "x " * 200, ".,;" * 60, None, "a. " + "b " * 90 + "! c"]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(given, pa.string()), "lang": list("abcde")})
+    parts = list(co._parts(iter([batch])))
+    for text, lang in zip(given, "abcde"):
+        mine = [t.as_py() for texts, langs in parts for t, of in zip(texts, langs) if of == lang]
+        assert "".join(mine) == re.sub("[.,;!]", "\n", text or "")
+        assert all(t.endswith("\n") for t in mine[:-1])
