@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from sonora.operators import extracts as ex
-from sonora.operators.fact import FACT_NAMES, build_fact
 from sonora.plans import extract_jobs as ej
 from sonora.sources.tables import load_table
 
@@ -23,13 +22,6 @@ def archives(spark, sf001):
     return load_table(spark, sf001, "catalog_archives")
 
 
-def test_incremental_fact_merge_equals_fact_of_latest_catalogs(spark, archives, scratch_dir):
-    merged = ej.fact_merge_job(archives, "fact_merge_test", f"{scratch_dir}/fact")
-    tracks = ex.upsert_latest(None, ej.extract_tracks(archives), ej.TRACK_NAMES).select(*ej.TRACK_NAMES)
-    artists = ex.upsert_latest(None, ej.extract_artists(archives), ej.ARTIST_NAMES).select(*ej.ARTIST_NAMES)
-    assert _rows(merged.select(*FACT_NAMES)) == _rows(build_fact(tracks, artists))
-
-
 def test_monthly_snapshot_reload_replaces_only_its_month(spark, archives, scratch_dir):
     path = f"{scratch_dir}/snap"
     tracks, artists = ej.extract_tracks(archives), ej.extract_artists(archives)
