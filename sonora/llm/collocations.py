@@ -41,12 +41,12 @@ BUCKET_BITS = 27
 
 #: Phrases in one trie, at most, and tries that are counted in one pass over the texts.
 PHRASES_PER_TRIE = 1 << 18
-TRIES_AT_ONCE = 6
+TRIES_AT_ONCE = 16
 
 _BLOCK_BITS = 16  # buckets that are added up together
 _DIGITS = (16, 8, 0)  # a word's number is spelled in these bytes, each a step in the trie
 
-_TRIE_ARRAYS = {"words": np.uint64, "base": np.int32, "check": np.int32, "accepts": np.int32, "numbers": np.int64}
+_TRIE_ARRAYS = {"ends": np.int64, "words": np.int64, "base": np.int32, "check": np.int32, "accepts": np.int32, "numbers": np.int64}
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A"):ord("Z") + 1] += 32
@@ -140,14 +140,17 @@ def _hot_buckets(texts: DataFrame, least: int) -> np.ndarray:
 
 
 def _possible_phrases(texts: DataFrame, least: int) -> DataFrame:
-    """(lang, phrase) of all that may occur ``least`` times, and of an empty phrase for every language."""
+    """(lang, phrase, first) of all that may occur ``least`` times, and of an empty phrase for every language.
+
+    ``first`` is the key of the phrase's first word.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(_hot_buckets(texts, least))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot = shared.value
         for part in _parts(batches):
             text = Text(*part)
-            langs, phrases = [np.arange(len(text.langs))], [pa.array([""] * len(text.langs), pa.string())]
+            langs, phrases, keys = [np.arange(len(text.langs))], [pa.array([""] * len(text.langs), pa.string())], [text.seeds]
             shorter = np.ones(len(text.keys) + 1, bool)
             for length in range(1, LONGEST + 1):
                 places, buckets = text.phrases(length)
@@ -160,10 +163,11 @@ def _possible_phrases(texts: DataFrame, least: int) -> DataFrame:
                 first = places[np.unique(full, return_index=True)[1]]
                 langs.append(text.lang[first])
                 phrases.append(text.spelled(first, length))
+                keys.append(text.keys[first])
             names = pa.array(text.langs, pa.string()).take(pa.array(np.concatenate(langs)))
-            yield pa.RecordBatch.from_pydict({"lang": names, "phrase": pa.concat_arrays(phrases)})
+            yield pa.RecordBatch.from_pydict({"lang": names, "phrase": pa.concat_arrays(phrases), "first": np.concatenate(keys).view(np.int64)})
 
-    return texts.mapInArrow(listed, "lang string, phrase string").distinct()
+    return texts.mapInArrow(listed, "lang string, phrase string, first long").distinct()
 
 
 @dataclass(frozen=True)
@@ -171,11 +175,13 @@ class PhraseTrie:
     """A double-array trie: from a state, byte b leads to ``base[state] + b`` if ``check`` there names the state.
 
     A phrase's first word leads straight to the state of the word's number, its
-    place in the sorted ``words``.  ``accepts`` has the phrase that ends in a
+    place in the sorted ``words``; ``ends`` has the lowest and the highest key of a first
+    word, so that each place in a text is looked up in few tries.  ``accepts`` has the phrase that ends in a
     state, or -1; ``numbers`` has the phrases' own numbers.  An empty phrase's
     word is the language itself.
     """
 
+    ends: np.ndarray
     words: np.ndarray
     base: np.ndarray
     check: np.ndarray
@@ -191,17 +197,19 @@ class PhraseTrie:
     def of(cls, phrases: pa.StringArray, langs: list[str], numbers: np.ndarray) -> PhraseTrie:
         text = Text(phrases, langs)
         sizes = np.bincount(text.words.text, minlength=len(phrases))
-        first = np.cumsum(sizes) - sizes
-        empty = np.flatnonzero(sizes == 0)
-        roots = text.seeds[[text.langs.index(langs[i]) for i in empty]] if len(empty) else np.empty(0, np.uint64)
-        words = np.unique(np.concatenate((text.keys, roots)))
-        codes = np.searchsorted(words, text.keys)
-        node, nodes = np.zeros(len(phrases), np.int64), len(words)
-        node[empty], node[sizes > 0] = np.searchsorted(words, roots), codes[first[sizes > 0]]
+        filled, empty = np.flatnonzero(sizes), np.flatnonzero(sizes == 0)
+        begin = np.cumsum(sizes) - sizes
+        keys = text.keys.view(np.int64)
+        first = np.empty(len(phrases), np.int64)
+        first[filled] = keys[begin[filled]]
+        first[empty] = text.seeds.view(np.int64)[[text.langs.index(langs[i]) for i in empty]]
+        words = np.unique(np.concatenate((keys, first)))
+        codes = np.searchsorted(words, keys)
+        node, nodes = np.searchsorted(words, first), len(words)
         parents, symbols = [], []
         for at in range(1, LONGEST):
             longer = np.flatnonzero(sizes > at)
-            code = codes[first[longer] + at]
+            code = codes[begin[longer] + at]
             for shift in _DIGITS:
                 edges, child = np.unique(node[longer] << 8 | code >> shift & 255, return_inverse=True)
                 parents.append(edges >> 8)
@@ -211,25 +219,22 @@ class PhraseTrie:
         slot, base, check = _placed(np.concatenate(parents), np.concatenate(symbols), len(words))
         accepts = np.full(len(base), -1, np.int32)
         accepts[slot[node]] = np.arange(len(phrases))
-        return cls(words, base, check, accepts, numbers)
+        return cls(np.array([first.min(), first.max()]), words, base, check, accepts, numbers)
 
     def count(self, text: Text) -> np.ndarray:
         """Occurrences of each phrase."""
-        total = np.bincount(text.lang, minlength=len(text.langs))
-        root = np.minimum(np.searchsorted(self.words, text.seeds), len(self.words) - 1)
-        known = self.words[root] == text.seeds
-        counts = self._accepted(root[known], total[known])
-        code = np.minimum(np.searchsorted(self.words, text.keys), len(self.words) - 1)
-        place = np.flatnonzero(self.words[code] == text.keys)
-        state = code[place]
-        code[np.delete(np.arange(len(code)), place)] = -1
+        seeds, keys = text.seeds.view(np.int64), text.keys.view(np.int64)
+        known, root = self._codes(seeds)
+        counts = self._accepted(root, np.bincount(text.lang, minlength=len(seeds))[known])
+        place = np.flatnonzero((keys >= self.ends[0]) & (keys <= self.ends[1]))
+        known, state = self._codes(keys[place])
+        place = place[known]
         counts += self._accepted(state)
         for at in range(1, LONGEST):
             on = text.left[place] > at
             place, state = place[on], state[on]
-            following = code[place + at]
-            on = following >= 0
-            place, state, following = place[on], state[on], following[on]
+            known, following = self._codes(keys[place + at])
+            place, state = place[known], state[known]
             for shift in _DIGITS:
                 after = self.base[state] + (following >> shift & 255)
                 on = self.check[after] == state
@@ -237,6 +242,12 @@ class PhraseTrie:
             counts += self._accepted(state)
         return counts
 
+    def _codes(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these keys the trie has words for, and the numbers of those words."""
+        code = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
+        known = np.flatnonzero(self.words[code] == keys)
+        return known, code[known]
+
     def _accepted(self, states: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
         phrases = self.accepts[states]
         ends = phrases >= 0
@@ -276,7 +287,7 @@ def _placed(parent: np.ndarray, symbol: np.ndarray, words: int) -> tuple[np.ndar
 
 
 def _tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tries of phrases that come in order, each as one row of arrays; neighbours share most of their way."""
+    """Tries of phrases that come in the order of their first words' keys, each as one row of arrays."""
     held, size = [], 0
     for batch in chain(batches, [None]):
         if size and (batch is None or size + batch.num_rows > PHRASES_PER_TRIE):
@@ -296,7 +307,7 @@ def _counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """
     spark = texts.sparkSession
     numbered = stored(phrases.withColumn("number", F.monotonically_increasing_id()), "phrases")
-    ordered = numbered.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
+    ordered = numbered.repartitionByRange("first", "phrase").sortWithinPartitions("first", "phrase")
     arrays = ", ".join(f"{name} binary" for name in _TRIE_ARRAYS)
     built = stored(ordered.mapInArrow(_tries, arrays).withColumn("at", F.monotonically_increasing_id()), "phrase-tries")
     places, sums = [row.at for row in built.select("at").collect()], []
@@ -316,9 +327,9 @@ def _counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
 
         sums.append(texts.mapInArrow(summed, "number long, a long"))
     if not sums:
-        return phrases.withColumn("a", F.lit(0).cast("long"))
+        return phrases.select("lang", "phrase", F.lit(0).cast("long").alias("a"))
     total = reduce(DataFrame.unionByName, sums).groupBy("number").agg(F.sum("a").alias("a"))
-    return numbered.join(total, "number").drop("number")
+    return numbered.join(total, "number").select("lang", "phrase", "a")
 
 
 def _scored(counted: DataFrame) -> DataFrame:
