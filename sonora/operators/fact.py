@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sonora.functions.dates import release_year
 from sonora.functions.lists import credit_pieces
 from sonora.functions.missing import nan_to_null
+from sonora.operators.skew import hot_keys, join_with_hot_keys
 from sonora.schemas import ARTIST_COLUMNS, ARTIST_RENAMES, FACT_COLUMNS, TRACK_COLUMNS, TRACK_RENAMES
 
 FACT_NAMES = [c for c, _ in FACT_COLUMNS]
@@ -57,6 +58,7 @@ def build_fact(
     artists: DataFrame,
     fill_followers: bool = True,
     within: str | None = None,
+    split_hot: bool = False,
 ) -> DataFrame:
     """The 23-column fact table from raw tracks and artists.
 
@@ -64,6 +66,8 @@ def build_fact(
     ``within`` names a column both inputs carry (such as an extract month):
     credits then only match artists with the same value, and the column leads
     the output, so many snapshots build in one join.
+    ``split_hot`` reads the credits once more to find artists with a large
+    share of them, and deals their tracks over many tasks.
     """
     track_cols = [TRACK_RENAMES.get(c, c) for c, _ in TRACK_COLUMNS if c not in ("artists", "id_artists")]
     extra = [within] if within else []
@@ -72,10 +76,17 @@ def build_fact(
     arts = prefixed_artists(artists).select(
         *[F.col(within).alias("_within")] if within else [], *artist_cols
     )
+    if split_hot and not within:
+        hot = hot_keys(track_credits(tracks), "artist_ref")
+        joined = join_with_hot_keys(credits.withColumnRenamed("credit", "artist_id"), arts, "artist_id", hot, "track_id")
+        return _fact_columns(joined, extra, fill_followers)
     cond = credits["credit"] == arts["artist_id"]
     if within:
         cond = cond & (credits[within] == arts["_within"])
-    joined = credits.join(arts, cond, "inner")
+    return _fact_columns(credits.join(arts, cond, "inner"), extra, fill_followers)
+
+
+def _fact_columns(joined: DataFrame, extra: list[str], fill_followers: bool) -> DataFrame:
     followers = filled_followers(F.col("followers")) if fill_followers else F.col("followers")
     return joined.select(
         *extra, *[followers.alias("followers") if c == "followers" else F.col(c) for c in FACT_NAMES]

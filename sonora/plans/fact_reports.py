@@ -169,7 +169,7 @@ def build_fact_table(
 
     The previous table of that name is replaced; its files are stored at ``path``.
     """
-    fact = build_fact(spark.table(tracks_table), spark.table(artists_table))
+    fact = build_fact(spark.table(tracks_table), spark.table(artists_table), split_hot=True)
     return write_clustered_table(
         fact, output_table, path, "artist_popularity", ["artist_id", "track_id"]
     )
