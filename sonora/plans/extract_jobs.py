@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from sonora.operators import extracts as ex
 from sonora.operators.fact import FACT_NAMES, build_fact
+from sonora.operators.profiles import column_sketches, merged_profiles
 from sonora.plans import inputs
 from sonora.schemas import ARTIST_COLUMNS, TRACK_COLUMNS
-from sonora.session import new_run_dir
+from sonora.session import new_run_dir, path_exists
 from sonora.sources import archives as ar
 from sonora.sources.sinks import (
     clustered,
@@ -209,3 +210,30 @@ def monthly_fact_job(track_records: DataFrame, artist_records: DataFrame, path:
 def monthly_fact_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     archives = inputs.catalog_archives(spark, base_dir)
     return monthly_fact_job(extract_tracks(archives), extract_artists(archives), new_run_dir(spark, "fact_snapshots"))
+
+
+PROFILE_SCHEMA = "period string, table_name string, column_name string, records bigint, missing bigint, distinct_values double, median double"
+
+
+def profile_job(archives: DataFrame, path: str) -> DataFrame:
+    """Job: keep a profile of every raw column for each month; months that have one aren't read again.
+
+    Returns the profiles of all months kept at ``path``, and that of all of them together.
+    """
+    spark = archives.sparkSession
+    for month in months_of(archives):
+        if path_exists(spark, f"{path}/extract_month={month}/_SUCCESS"):
+            continue
+        own = archives.where(F.col("extract_month") == F.lit(month))
+        tracks = column_sketches(extract_tracks(own), TRACK_COLUMNS, "tracks")
+        artists = column_sketches(extract_artists(own), ARTIST_COLUMNS, "artists")
+        tracks.unionByName(artists).coalesce(1).write.mode("overwrite").parquet(f"{path}/extract_month={month}")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PROFILE_SCHEMA)
+    kept = spark.read.parquet(path)
+    return merged_profiles(kept, F.date_format("extract_month", "yyyy-MM")).unionByName(merged_profiles(kept, F.lit("all")))
+
+
+def extract_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records, missing and distinct values and the median of every raw column, per month and over all months."""
+    return profile_job(inputs.catalog_archives(spark, base_dir), new_run_dir(spark, "column-profiles"))

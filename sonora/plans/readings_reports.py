@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonora.operators import readings as rd
+from sonora.operators.asof import asof_join
 from sonora.operators.catalog import artist_genres
+from sonora.operators.fact import track_credits
 from sonora.plans import inputs
 from sonora.plans.catalog_profiles import ARTIST_GENRE_PAIRS_SQL
+from sonora.plans.fact_reports import TRACK_ARTIST_ID_EXPLODE_SQL
 from sonora.session import new_run_dir
 from sonora.sources.sinks import clustered, write_partitions_replacing
 
@@ -220,3 +223,40 @@ GROUP BY g.genre, s.month
 def genre_popularity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly mean popularity of each genre's artists, from the reading snapshots."""
     return rd.genre_popularity_trend(snapshot_of(spark, base_dir), artist_genres(inputs.artists(spark, base_dir)))
+
+
+# DuckDB SQL: track readings with the newest reading of each credited artist up to then.
+TRACK_READINGS_ARTIST_ASOF_SQL = f"""
+WITH r AS (
+    SELECT *, lower(trim(entity_type)) AS kind FROM (SELECT DISTINCT ON (reading_id) * FROM popularity_readings)
+    WHERE lower(trim(entity_type)) IN ('track', 'artist') AND popularity BETWEEN 0 AND 100
+), asked AS (
+    SELECT r.reading_id, c.artist_ref AS artist_id, r.entity_id AS track_id, r.observed_at, r.popularity AS track_popularity
+    FROM r JOIN (SELECT DISTINCT track_id, artist_ref FROM ({TRACK_ARTIST_ID_EXPLODE_SQL}) WHERE artist_ref != '') c
+    ON r.kind = 'track' AND r.entity_id = c.track_id
+), told AS (
+    SELECT * FROM r WHERE kind = 'artist'
+    QUALIFY row_number() OVER (PARTITION BY entity_id, observed_at ORDER BY reading_id DESC) = 1
+)
+SELECT asked.*, told.popularity AS artist_popularity, told.followers AS artist_followers, told.observed_at AS artist_observed_at
+FROM asked ASOF LEFT JOIN told ON asked.artist_id = told.entity_id AND asked.observed_at >= told.observed_at
+"""
+
+
+def readings_with_artists(readings: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Every valid track reading, once per credited artist, with the artist's newest reading up to then."""
+    valid = rd.snapshot_candidates(rd.dedup_readings(readings))
+    credits = track_credits(tracks).where("artist_ref != ''").distinct()
+    asked = valid.where("kind = 'track'").select("reading_id", F.col("entity_id").alias("track_id"), "observed_at", F.col("popularity").alias("track_popularity"))
+    asked = asked.join(credits, "track_id").withColumnRenamed("artist_ref", "artist_id")
+    told = valid.where("kind = 'artist'").select(F.col("entity_id").alias("artist_id"), "observed_at", "reading_id", "popularity", "followers")
+    return asof_join(asked, told, "artist_id", "observed_at", "reading_id", ["popularity", "followers"]).select(
+        "reading_id", "artist_id", "track_id", "observed_at", "track_popularity",
+        F.col("found.popularity").alias("artist_popularity"),
+        F.col("found.followers").alias("artist_followers"),
+        F.col("found.observed_at").alias("artist_observed_at"),
+    )
+
+
+def track_readings_artist_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings_with_artists(inputs.popularity_readings(spark, base_dir), inputs.tracks(spark, base_dir))
