@@ -41,7 +41,7 @@ BUCKET_BITS = 27
 
 #: Phrases in one trie, at most, and tries that are counted in one pass over the texts.
 PHRASES_PER_TRIE = 1 << 18
-TRIES_AT_ONCE = 16
+TRIES_AT_ONCE = 6
 
 _BLOCK_BITS = 16  # buckets that are added up together
 _DIGITS = (16, 8, 0)  # a word's number is spelled in these bytes, each a step in the trie
@@ -56,7 +56,7 @@ _PLAIN[ord("\t")] = ord(" ")
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StringArray, list[str]]]:
     """(texts, languages) in bounded portions: lower case, with line breaks between pieces; long texts are cut there."""
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, limit=BATCH_BYTES // 2):
         texts, langs = batch.column("text").fill_null("").cast(pa.binary()), batch.column("lang").to_pylist()
         whole = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
@@ -107,6 +107,17 @@ class Text:
         return result
 
 
+def first_keys(phrases: pa.StringArray, langs: list[str]) -> tuple[Text, np.ndarray, np.ndarray]:
+    """The phrases' words, where each phrase begins among them, and its first word's key; an empty one has its language's."""
+    text = Text(phrases, langs)
+    sizes = np.bincount(text.words.text, minlength=len(phrases))
+    begin, filled, empty = np.cumsum(sizes) - sizes, np.flatnonzero(sizes), np.flatnonzero(sizes == 0)
+    first = np.empty(len(phrases), np.int64)
+    first[filled] = text.keys.view(np.int64)[begin[filled]]
+    first[empty] = text.seeds.view(np.int64)[[text.langs.index(langs[i]) for i in empty]]
+    return text, begin, first
+
+
 def _hot_buckets(texts: DataFrame, least: int) -> np.ndarray:
     """One bit per bucket: whether words and phrases fall into it ``least`` times or more."""
 
@@ -140,17 +151,14 @@ def _hot_buckets(texts: DataFrame, least: int) -> np.ndarray:
 
 
 def _possible_phrases(texts: DataFrame, least: int) -> DataFrame:
-    """(lang, phrase, first) of all that may occur ``least`` times, and of an empty phrase for every language.
-
-    ``first`` is the key of the phrase's first word.
-    """
+    """(lang, phrase) of all that may occur ``least`` times, and of an empty phrase for every language."""
     shared = texts.sparkSession.sparkContext.broadcast(_hot_buckets(texts, least))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot = shared.value
         for part in _parts(batches):
             text = Text(*part)
-            langs, phrases, keys = [np.arange(len(text.langs))], [pa.array([""] * len(text.langs), pa.string())], [text.seeds]
+            langs, phrases = [np.arange(len(text.langs))], [pa.array([""] * len(text.langs), pa.string())]
             shorter = np.ones(len(text.keys) + 1, bool)
             for length in range(1, LONGEST + 1):
                 places, buckets = text.phrases(length)
@@ -163,11 +171,10 @@ def _possible_phrases(texts: DataFrame, least: int) -> DataFrame:
                 first = places[np.unique(full, return_index=True)[1]]
                 langs.append(text.lang[first])
                 phrases.append(text.spelled(first, length))
-                keys.append(text.keys[first])
             names = pa.array(text.langs, pa.string()).take(pa.array(np.concatenate(langs)))
-            yield pa.RecordBatch.from_pydict({"lang": names, "phrase": pa.concat_arrays(phrases), "first": np.concatenate(keys).view(np.int64)})
+            yield pa.RecordBatch.from_pydict({"lang": names, "phrase": pa.concat_arrays(phrases)})
 
-    return texts.mapInArrow(listed, "lang string, phrase string, first long").distinct()
+    return texts.mapInArrow(listed, "lang string, phrase string").distinct()
 
 
 @dataclass(frozen=True)
@@ -195,14 +202,8 @@ class PhraseTrie:
 
     @classmethod
     def of(cls, phrases: pa.StringArray, langs: list[str], numbers: np.ndarray) -> PhraseTrie:
-        text = Text(phrases, langs)
-        sizes = np.bincount(text.words.text, minlength=len(phrases))
-        filled, empty = np.flatnonzero(sizes), np.flatnonzero(sizes == 0)
-        begin = np.cumsum(sizes) - sizes
-        keys = text.keys.view(np.int64)
-        first = np.empty(len(phrases), np.int64)
-        first[filled] = keys[begin[filled]]
-        first[empty] = text.seeds.view(np.int64)[[text.langs.index(langs[i]) for i in empty]]
+        text, begin, first = first_keys(phrases, langs)
+        sizes, keys = np.bincount(text.words.text, minlength=len(phrases)), text.keys.view(np.int64)
         words = np.unique(np.concatenate((keys, first)))
         codes = np.searchsorted(words, keys)
         node, nodes = np.searchsorted(words, first), len(words)
@@ -286,6 +287,12 @@ def _placed(parent: np.ndarray, symbol: np.ndarray, words: int) -> tuple[np.ndar
     return slot, base_at, check
 
 
+def _with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first = first_keys(batch.column("phrase"), batch.column("lang").to_pylist())[2]
+        yield batch.append_column("first", pa.array(first))
+
+
 def _tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tries of phrases that come in the order of their first words' keys, each as one row of arrays."""
     held, size = [], 0
@@ -306,10 +313,11 @@ def _counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     Tries are built by the executors; a few at a time are broadcast and counted in one pass.
     """
     spark = texts.sparkSession
-    numbered = stored(phrases.withColumn("number", F.monotonically_increasing_id()), "phrases")
-    ordered = numbered.repartitionByRange("first", "phrase").sortWithinPartitions("first", "phrase")
+    keyed = stored(phrases.mapInArrow(_with_first, "lang string, phrase string, first long"), "phrases")
+    ordered = keyed.repartitionByRange("first", "phrase").sortWithinPartitions("first", "phrase")
+    numbered = stored(ordered.withColumn("number", F.monotonically_increasing_id()), "numbered-phrases")
     arrays = ", ".join(f"{name} binary" for name in _TRIE_ARRAYS)
-    built = stored(ordered.mapInArrow(_tries, arrays).withColumn("at", F.monotonically_increasing_id()), "phrase-tries")
+    built = stored(numbered.mapInArrow(_tries, arrays).withColumn("at", F.monotonically_increasing_id()), "phrase-tries")
     places, sums = [row.at for row in built.select("at").collect()], []
     for first in range(0, len(places), TRIES_AT_ONCE):
         shared = [spark.sparkContext.broadcast(built.where(F.col("at") == at).first().asDict()) for at in places[first:first + TRIES_AT_ONCE]]
@@ -323,9 +331,9 @@ def _counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
                     total += trie.count(text)
             for trie, total in zip(tries, totals):
                 found = np.flatnonzero(total)
-                yield pa.RecordBatch.from_pydict({"number": trie.numbers[found], "a": total[found]})
+                yield pa.RecordBatch.from_pydict({"number": trie.numbers[found], "a": total[found].astype(np.int32)})
 
-        sums.append(texts.mapInArrow(summed, "number long, a long"))
+        sums.append(texts.mapInArrow(summed, "number long, a int"))
     if not sums:
         return phrases.select("lang", "phrase", F.lit(0).cast("long").alias("a"))
     total = reduce(DataFrame.unionByName, sums).groupBy("number").agg(F.sum("a").alias("a"))
