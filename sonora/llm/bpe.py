@@ -37,6 +37,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 REMEMBERED_WORDS = 400_000
 
 _DECODED_AT_ONCE = 1 << 16
+_LISTED_CHARS = 1 << 20
 
 
 def byte_alphabet() -> list[str]:
@@ -167,7 +168,7 @@ class TextEncoder:
         import regex
 
         self._rules, self._words = rules, WordEncoder(rules)
-        self._find = regex.compile(rules.pattern).findall
+        self._pattern = regex.compile(rules.pattern)
         self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(rules.special, key=len, reverse=True))) + ")") if rules.special else None
 
     def __call__(self, text: str) -> bytes:
@@ -184,7 +185,12 @@ class TextEncoder:
             text = unicodedata.normalize("NFC", text)
         if self._rules.lower:
             text = text.replace("Σ", "σ").lower()  # each letter by itself: no final sigma
-        return b"".join(map(self._words.__getitem__, self._find(text)))
+        if len(text) < _LISTED_CHARS:
+            return b"".join(map(self._words.__getitem__, self._pattern.findall(text)))
+        packed = bytearray()  # the words of a long text aren't all held at once
+        for word in self._pattern.finditer(text):
+            packed += self._words[word[0]]
+        return bytes(packed)
 
 
 class TextDecoder:

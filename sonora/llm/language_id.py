@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 #: N-grams in a profile.
 PROFILE_SIZE = 400
 
-#: Text bytes counted at once; the n-grams of a text take some fifty times its size.
+#: Text bytes counted at once, of many texts or of a long one; their n-grams take some fifty times as much memory.
 _COUNTED_BYTES = 1 << 20
 
 _CODE_BITS = 21  # of a Unicode code point
@@ -38,23 +38,38 @@ class GramCounter:
     """Counts the letter n-grams (one to three letters, word ends included) of a text."""
 
     def __init__(self) -> None:
-        self._letters = np.array([chr(code).isalpha() for code in range(0x20000)])
+        self._letters = np.array([chr(code).isalpha() for code in range(0x110000)])
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """N-grams as numbers, ascending, and how often each occurs."""
-        codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
-        letter = self._letters[np.minimum(codes, len(self._letters) - 1)]
-        if not letter.any():
+        text, held, found = text.lower(), np.array([_BREAK]), []
+        for begin in range(0, len(text), _COUNTED_BYTES):
+            part = np.frombuffer(text[begin:begin + _COUNTED_BYTES].encode("utf-32-le", "replace"), "<u4")
+            last = begin + _COUNTED_BYTES >= len(text)
+            codes = np.concatenate((held, np.where(self._letters[part], part, _BREAK), [_BREAK] if last else [])).astype(np.int64)
+            inside = codes != _BREAK
+            codes = codes[inside | np.concatenate(([True], inside[:-1]))]  # one break between words
+            done = len(codes) if last else max(0, len(codes) - 2)  # n-grams that begin later need the next part
+            found.append(np.unique(self._grams(codes, done), return_counts=True))
+            held = codes[done:]
+        if not found:
             return np.empty(0, np.int64), np.empty(0, np.int64)
-        codes = np.where(letter, codes, _BREAK).astype(np.int64)
-        codes = np.concatenate(([_BREAK], codes, [_BREAK]))
-        inside = codes != _BREAK
-        codes = codes[inside | np.concatenate(([True], inside[:-1]))]  # one break between words
+        if len(found) == 1:
+            return found[0]
+        grams, place = np.unique(np.concatenate([grams for grams, _ in found]), return_inverse=True)
+        return grams, np.bincount(place, np.concatenate([counts for _, counts in found])).astype(np.int64)
+
+    @staticmethod
+    def _grams(codes: np.ndarray, begins: int) -> np.ndarray:
+        """The n-grams that begin at the first ``begins`` codes."""
         inside = codes != _BREAK
         pairs = codes[:-1] | codes[1:] << _CODE_BITS
         triples = pairs[:-1] | codes[2:] << 2 * _CODE_BITS
-        grams = np.concatenate((codes[inside], pairs[inside[:-1] | inside[1:]], triples[inside[1:-1]]))
-        return np.unique(grams, return_counts=True)
+        return np.concatenate((
+            codes[:begins][inside[:begins]],
+            pairs[:begins][(inside[:-1] | inside[1:])[:begins]],
+            triples[:begins][inside[1:-1][:begins]],
+        ))
 
 
 def _ranked(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:

@@ -16,13 +16,14 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sonora.llm.bpe import REMEMBERED_WORDS, BpeRules, byte_alphabet
+from sonora.llm.bpe import REMEMBERED_WORDS, BpeRules, TextEncoder, byte_alphabet
 from sonora.llm.common import stored, text_slices
 
 #: Pieces from windows left open that one task merges.
@@ -35,6 +36,14 @@ _PIECES = "doc_id long, start long, token_ids binary, doc_tokens long, sequence_
 
 _ID_BYTES = 4
 
+#: Characters between single spaces that the library gets at once.  Its stack overflows on very long white space.
+_LIBRARY_CHARS = 4096
+
+#: Characters of a long text that are split at once.
+_SPLIT_CHARS = 1 << 20
+
+_SINGLE_SPACE = re.compile(r"(?<!\s) (?!\s)")
+
 
 class SpacedTextEncoder(dict):
     """Byte-level BPE ids of texts, as little-endian 32-bit integers.
@@ -53,6 +62,11 @@ class SpacedTextEncoder(dict):
         ranks = {bytes(map(to_byte.__getitem__, s)): i for s, i in rules.vocabulary.items() if s not in rules.special}
         self._library = tiktoken.Encoding("packing", pat_str=rules.pattern, mergeable_ranks=ranks, special_tokens=rules.special)
         self._special, self._remembered = set(rules.special), remembered
+        self._rules = rules
+
+    @cached_property
+    def _long(self) -> TextEncoder:
+        return TextEncoder(self._rules)
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= self._remembered:
@@ -61,6 +75,8 @@ class SpacedTextEncoder(dict):
         return packed
 
     def _packed(self, text: str) -> bytes:
+        if len(text) > _LIBRARY_CHARS:
+            return self._long(text)
         if any(map(text.__contains__, self._special)):
             ids = self._library.encode(text, allowed_special=self._special, disallowed_special=())
         else:
@@ -68,10 +84,17 @@ class SpacedTextEncoder(dict):
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
+        packed, begin = bytearray(), 0
+        while len(text) - begin > _SPLIT_CHARS and (space := _SINGLE_SPACE.search(text, begin + _SPLIT_CHARS)):
+            packed += self._split(text[begin:space.start()])
+            begin = space.start()
+        return bytes(packed + self._split(text[begin:]))
+
+    def _split(self, text: str) -> bytes:
         if not text:
             return b""
         # Runs of white space are split by rules of their own; they stay within a part.
-        first, *rest = re.split(r"(?<!\s) (?!\s)", text) if re.search(r"\s\s", text) else text.split(" ")
+        first, *rest = _SINGLE_SPACE.split(text) if re.search(r"\s\s", text) else text.split(" ")
         return self._packed(first) + b"".join(map(self.__getitem__, rest))
 
 

@@ -20,6 +20,27 @@ def test_ngram_counts_equal_a_plain_count():
     assert dict(zip(spelled, counts.tolist())) == expected
 
 
+def test_long_texts_are_counted_in_parts(monkeypatch):
+    count = li.GramCounter()
+    for text in ("one two, three! " * 40, "unbroken" * 60, "...   " * 50, "a", "", "x  y"):
+        monkeypatch.setattr(li, "_COUNTED_BYTES", 1 << 20)
+        whole = count(text)
+        for size in (1, 2, 3, 7, 100):
+            monkeypatch.setattr(li, "_COUNTED_BYTES", size)
+            assert all((a == b).all() for a, b in zip(count(text), whole, strict=True))
+
+
+def test_distance_against_a_plain_computation():
+    rng = np.random.default_rng(2)
+    profiles = {lang: rng.permutation(60)[:20].tolist() for lang in ("b", "a", "c")}
+    for _ in range(50):
+        grams, counts = np.sort(rng.permutation(80)[:30]), rng.integers(1, 5, 30)
+        own = sorted(range(30), key=lambda i: (-counts[i], grams[i]))[:20]
+        distance = {lang: sum(abs(profile.index(grams[i]) - at) if grams[i] in profile else 20 for at, i in enumerate(own)) for lang, profile in profiles.items()}
+        best = min(sorted(profiles), key=distance.__getitem__)
+        assert li.ProfileDistance(profiles, 20)(grams, counts) == (best, 1 - distance[best] / 400)
+
+
 def test_held_out_documents_get_their_language(spark, sf01):
     docs = load_table(spark, sf01, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -39,10 +60,10 @@ def test_profile_is_the_count_over_all_rows(spark):
 
 def test_null_empty_letterless_repeated_and_long_texts(spark):
     profiles = li.learn_profiles(spark.createDataFrame([("hello there", "en"), ("bonjour ça va", "fr")], "text string, lang string"))
-    rows = [(1, None), (2, ""), (3, "12 !? 3"), (4, "hello"), (4, "hello"), (5, "ça " * 100_000), (6, "𝒳鿿")]
+    rows = [(1, None), (2, ""), (3, "12 !? 3"), (4, "hello"), (4, "hello"), (5, "ça " * 100_000), (6, "𝒳鿿"), (7, "\U00020021\U00020089")]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang_pred", F.lit("xx")).withColumn("score", F.lit(9))
     got = sorted(tuple(r)[:2] for r in li.identify_languages(df, profiles).collect())
-    assert got == [(1, "und"), (2, "und"), (3, "und"), (4, "en"), (4, "en"), (5, "fr"), (6, "en")]
+    assert got == [(1, "und"), (2, "und"), (3, "und"), (4, "en"), (4, "en"), (5, "fr"), (6, "en"), (7, "en")]
     assert li.identify_languages(df.limit(0), profiles).count() == 0
     assert {r.lang_pred for r in li.identify_languages(df, {}).collect()} == {"und"}
     assert np.isfinite([r.score for r in li.identify_languages(df, profiles).collect()]).all()

@@ -43,6 +43,15 @@ def test_ids_are_those_of_the_library(path):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_very_long_texts(path, monkeypatch):
+    library, encoder = Tokenizer.from_file(path), packing.SpacedTextEncoder(BpeRules.from_file(path))
+    assert len(encoder.encode(" " * 2_000_000)) == 4 * 2_000_000
+    monkeypatch.setattr(packing, "_SPLIT_CHARS", 50)
+    # Made-up texts that are split many times, also beside white space.
+    for text in ["two  words and\n more " * 90, " lead" * 200, "x" * 5000 + " y" * 60, "\n" * 9000 + " a " * 40, "a b " * 30 + "<|endoftext|>"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text[:20]
+
+
 def test_every_token_is_packed_once_with_little_padding(spark, sf01, path):
     docs = load_table(spark, sf01, "documents").repartition(3)
     rows = packing.pack_documents(docs, BpeRules.from_file(path)).collect()
