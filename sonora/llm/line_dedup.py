@@ -129,6 +129,7 @@ def _line_prefixes(commonness: np.ndarray):
                 "same": np.add.reduceat(mixed(lines.tokens), lines.begin).view(np.int64),
                 "doc_id": batch.column("doc_id").to_numpy(zero_copy_only=False)[lines.row],
                 "line": lines.line.astype(np.int32),
+                "size": lines.size.astype(np.int32),
                 "prefix": pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(lines.tokens[places].view(np.int64))),
             })
 
@@ -165,8 +166,16 @@ def similar_to_earlier(token: int, places: list[tuple[int, int]], asked: list[bo
     """Which of the lines asked for are similar to an earlier one that also holds ``token``; ``sets`` are ordered by rarity."""
     order = sorted(range(len(places)), key=places.__getitem__)
     size = np.array([len(sets[i]) for i in order])
-    position = np.array([int(np.flatnonzero(sets[i] == token)[0]) for i in order])
-    members = [frozenset(sets[i].tolist()) for i in order]
+    begin = np.cumsum(size) - size
+    hits = np.flatnonzero(np.concatenate([sets[i] for i in order]) == token)
+    position = hits[np.searchsorted(hits, begin)] - begin
+    members: dict[int, frozenset] = {}
+
+    def member(at: int) -> frozenset:
+        if at not in members:
+            members[at] = frozenset(sets[order[at]].tolist())
+        return members[at]
+
     found = []
     for late in range(1, len(order)):
         if not asked[order[late]]:
@@ -176,7 +185,7 @@ def similar_to_earlier(token: int, places: list[tuple[int, int]], asked: list[bo
         room = np.minimum(earlier - position[:late], own - position[late]) + np.minimum(position[:late], position[late])
         need = SIMILARITY / (1 + SIMILARITY) * (earlier + own) - 1e-9
         for early in np.flatnonzero((np.minimum(earlier, own) >= SIMILARITY * np.maximum(earlier, own) - 1e-9) & (room >= need)).tolist():
-            if len(members[early] & members[late]) >= need[early]:
+            if len(member(early) & member(late)) >= need[early]:
                 found.append(order[late])
                 break
     return found
@@ -239,12 +248,12 @@ def remove_similar_lines(docs: DataFrame, carried: Sequence[str] = ()) -> DataFr
 def _without_similar_lines(texts: DataFrame) -> DataFrame:
     commonness = shingle_commonness(texts.select("text"))
     lines = stored(
-        texts.select("doc_id", "text").mapInArrow(_line_prefixes(commonness), "same long, doc_id long, line int, prefix array<long>"), "line-prefixes"
+        texts.select("doc_id", "text").mapInArrow(_line_prefixes(commonness), "same long, doc_id long, line int, size int, prefix array<long>"), "line-prefixes"
     )
     copies = lines.withColumn("n", F.row_number().over(Window.partitionBy("same").orderBy("doc_id", "line")))
     place, token = F.struct("doc_id", "line"), Window.partitionBy("token")
     shared = (
-        copies.where("n = 1").select("doc_id", "line", F.explode("prefix").alias("token"))
+        copies.where("n = 1").select("doc_id", "line", "size", F.explode("prefix").alias("token"))
         .select("*", F.count(F.lit(1)).over(token).alias("n"), F.min(place).over(token).alias("first"))
         .where("n > 1")
     )
@@ -272,7 +281,10 @@ def _without_similar_lines(texts: DataFrame) -> DataFrame:
     # The others are compared with all earlier lines of their tokens, large groups part by part.
     rest = matched.where("NOT similar").select("doc_id", "line", F.lit(True).alias("asked"))
     members = shared.where("n > 2").join(rest, ["doc_id", "line"], "left")
-    members = members.join(members.where("asked").select("token").distinct(), "token", "left_semi")
+    # Of a token's lines, only those can matter that come before one asked for and are about as long.
+    sought = members.where("asked").groupBy("token").agg(F.min("size").alias("shortest"), F.max("size").alias("longest"), F.max(place).alias("last"))
+    near = (F.col("size") >= SIMILARITY * F.col("shortest") - 1e-9) & (SIMILARITY * F.col("size") <= F.col("longest") + 1e-9)
+    members = members.join(sought, "token").where(F.col("asked").isNotNull() | (near & (place < F.col("last"))))
     parts = F.ceil(F.col("n") / TOKEN_PART)
     own = F.pmod(F.xxhash64("doc_id", "line"), parts)
     met = (
