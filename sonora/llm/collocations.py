@@ -41,7 +41,7 @@ BUCKET_BITS = 27
 
 #: Phrases in one trie, at most, and tries that are counted in one pass over the texts.
 PHRASES_PER_TRIE = 1 << 18
-TRIES_AT_ONCE = 6
+TRIES_AT_ONCE = 3
 
 _BLOCK_BITS = 16  # buckets that are added up together
 _DIGITS = (16, 8, 0)  # a word's number is spelled in these bytes, each a step in the trie

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonora.llm.common import stored
-from sonora.llm.vectors import QUERY_BLOCK, ROW_BLOCK, best_first, block, every_block, matrix, ranked, usable_vectors
+from sonora.llm.vectors import ROW_BLOCK, best_first, block, every_block, matrix, ranked, usable_vectors
 
 #: Centroids of each half.
 CENTROIDS = 64
@@ -38,8 +38,9 @@ SAMPLE = 20_000
 #: Share of all rows that a query looks at.
 VISITED = 0.5
 
-#: Rows that a query looks at in any case, if there are as many.
-LEAST_VISITED = 1000
+#: Queries that meet a block of rows in one task, and of these how many are scored at once.
+QUERY_BLOCK = 16384
+SCORED_AT_ONCE = 512
 
 _CELLS = "vec_id long, vector array<double>, first int, second int"
 
@@ -108,18 +109,45 @@ def _route(halves: tuple[np.ndarray, np.ndarray], held: np.ndarray, enough: int)
     return run
 
 
+def scores_of_visited(queries: np.ndarray, cells: list[list[int]], vectors: np.ndarray, second: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the rows of the cells that it visits and their scores; ``second`` must ascend.
+
+    Cell by cell, only the queries that visit it are multiplied with its rows.
+    """
+    owner = np.repeat(np.arange(len(cells)), [len(some) for some in cells])
+    visited = np.array([cell for some in cells for cell in some], np.int64)
+    places, scores = [[] for _ in cells], [[] for _ in cells]
+    codes, begin = np.unique(second, return_index=True)
+    for code, a, b in zip(codes.tolist(), begin.tolist(), [*begin[1:].tolist(), len(second)]):
+        visitors = owner[visited == code]
+        for query, row in zip(visitors.tolist(), queries[visitors] @ vectors[a:b].T):
+            places[query].append(np.arange(a, b))
+            scores[query].append(row)
+    for some, found in zip(places, scores):
+        yield (np.concatenate(some), np.concatenate(found)) if some else (np.empty(0, np.int64), np.empty(0))
+
+
 def _rerank(k: int):
     def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
         found = {"query_id": [np.empty(0, np.int64)], "vec_id": [np.empty(0, np.int64)], "score": [np.empty(0)]}
-        if queries.num_rows and rows.num_rows:
-            vectors, ids, second = matrix(rows["vector"], "f8"), rows["vec_id"].to_numpy(), rows["second"].to_numpy()
-            scores = matrix(queries["vector"], "f8") @ vectors.T
-            for i, (query_id, cells) in enumerate(zip(queries["query_id"].to_pylist(), queries["seconds"].to_pylist())):
-                some = np.flatnonzero(np.isin(second, cells) & (ids != query_id))
-                best = some[best_first(scores[i, some], ids[some], k)]
+        rows = rows.sort_by("second")
+        ids, second = rows["vec_id"].to_numpy(), rows["second"].to_numpy()
+        vectors = matrix(rows["vector"], "f8") if rows.num_rows else None
+        for start in range(0, queries.num_rows if rows.num_rows else 0, SCORED_AT_ONCE):
+            part = queries.slice(start, SCORED_AT_ONCE)
+            asked = matrix(part["vector"], "f8")
+            for query_id, vector, (some, scores) in zip(part["query_id"].to_pylist(), asked, scores_of_visited(asked, part["seconds"].to_pylist(), vectors, second)):
+                other = ids[some] != query_id
+                some, scores = some[other], scores[other]
+                if len(some) > k:  # what may belong to the best, rounding aside
+                    least = np.partition(scores, len(scores) - k)[len(scores) - k]
+                    some = some[scores >= least - 1e-9 * max(1.0, float(np.abs(scores).max()))]
+                # A product with a matrix adds up in an order that depends on its shape; this order is always the same.
+                exact = (vectors[some] * vector).sum(axis=1)
+                best = best_first(exact, ids[some], k)
                 found["query_id"].append(np.full(len(best), query_id))
-                found["vec_id"].append(ids[best])
-                found["score"].append(scores[i, best])
+                found["vec_id"].append(ids[some[best]])
+                found["score"].append(exact[best])
         return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
 
     return run
@@ -149,7 +177,7 @@ def _found_neighbours(vectors: DataFrame, dimensions: int, is_query: Column, k:
     held = np.zeros((CENTROIDS, CENTROIDS), np.int64)
     for row in cells.groupBy("first", "second").count().collect():
         held[row["first"], row["second"]] = row["count"]
-    enough = max(LEAST_VISITED, int(visited * held.sum()))
+    enough = max(k + 1, int(visited * held.sum()))
     asked = cells.where(is_query)
     # A centroid with many rows has several blocks, and each query goes to all of them.
     row_blocks = F.element_at(F.array(*[F.lit(1 + int(n) // ROW_BLOCK) for n in held.sum(axis=1)]), F.col("first") + 1)

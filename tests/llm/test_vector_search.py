@@ -86,8 +86,24 @@ def test_every_length_is_searched(spark):
     assert {q: [i for i, _ in found] for q, found in got.items()} == {q: [i for i, _ in found] for q, found in expected.items()}
 
 
-def test_recall(spark, sf01, monkeypatch):
-    monkeypatch.setattr(multi_index, "LEAST_VISITED", 0)
+def test_only_visited_cells_are_scored():
+    rng = np.random.default_rng(3)
+    rows, queries, second = rng.normal(size=(50, 4)), rng.normal(size=(6, 4)), np.sort(rng.integers(0, 9, 50))
+    cells = [[0, 3], [8], [], [1, 2, 3], [7], [40]]
+    for query, some, (places, scores) in zip(queries, cells, multi_index.scores_of_visited(queries, cells, rows, second), strict=True):
+        assert places.tolist() == np.flatnonzero(np.isin(second, some)).tolist()
+        assert scores == pytest.approx(rows[places] @ query)
+
+
+def test_copies_in_different_blocks_rank_by_id(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "ROW_BLOCK", 30)
+    same = np.random.default_rng(4).normal(size=64).tolist()
+    table = spark.createDataFrame([(i, same, "") for i in range(200)], SCHEMA)
+    got = neighbours(multi_index.nearest_approximately(table, F.col("vec_id") < 3, visited=1.0).collect())
+    assert {q: [i for i, _ in found] for q, found in got.items()} == {q: [i for i in range(21) if i != q][:20] for q in range(3)}
+
+
+def test_recall(spark, sf01):
     table = load_table(spark, sf01, "embeddings")
     got = neighbours(multi_index.nearest_approximately(table, F.col("vec_id") % 5 == 0).collect())
     rows = vectors.usable_vectors(table).collect()
