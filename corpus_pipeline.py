@@ -45,9 +45,11 @@ def without_similar_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document of the smallest id from each group of near-duplicates."""
+    """The document of the smallest id from each group of near-duplicates; of repeated rows, one."""
     first = simhash_dedup.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
