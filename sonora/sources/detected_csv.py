@@ -30,6 +30,9 @@ _DECIMAL_NUMBER = r"^(?:NaN|-?[0-9]++(?:\.[0-9]*+)?(?:[eE][+-]?[0-9]++)?)\z"
 
 _BATCH_ROWS = 4096
 
+#: The column that says which file a record came from.
+SOURCE = "source_file"
+
 
 def _all_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Header and fields of every record of every CSV member; the header itself is record 0."""
@@ -49,6 +52,7 @@ def _all_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         header = next(reader, None)
                         if header is None:
                             continue
+                        header = [name or "" for name in header]
                         yield path, info.filename, 0, header, header
                         for n, fields in enumerate(reader, start=1):
                             if len(fields) == len(header):
@@ -98,11 +102,27 @@ def detected_types(records: DataFrame) -> DataFrame:
     )
 
 
+def stored_names(header: list[str]) -> list[str]:
+    """Names for a table's columns: the header's, but unique whatever their case, and never empty.
+
+    A name that is missing or taken gets the column's position.
+    """
+    taken, names = {SOURCE}, []
+    for position, name in enumerate(header, start=1):
+        stored = name if name.strip() and name.lower() not in taken else f"{name.strip() or 'column'}_{position}"
+        while stored.lower() in taken:
+            stored += "_"
+        taken.add(stored.lower())
+        names.append(stored)
+    return names
+
+
 def convert_detected(archives: DataFrame, output_dir: str) -> DataFrame:
     """Job: write every file's records as Parquet with detected types, and return the files' schemas.
 
     Files of one schema go into one folder, ``schema=<n>``, with their path and
     member in ``source_file`` beside the values; the loop runs once per distinct schema.
+    Headers are reported as they are; see ``stored_names`` for those that can't name columns.
     """
     spark = archives.sparkSession
     staged = new_run_dir(spark, "csv-records")
@@ -114,8 +134,9 @@ def convert_detected(archives: DataFrame, output_dir: str) -> DataFrame:
     columns = F.transform(F.array_sort(F.collect_list(F.struct("position", "column_name", "data_type"))), lambda c: F.array(c["column_name"], c["data_type"]))
     files = types.groupBy("path", "member").agg(F.to_json(columns).alias("layout"))
     for n, row in enumerate(files.select("layout").distinct().orderBy("layout").collect()):
-        typed = [F.col("fields")[i].cast(kind).alias(name) for i, (name, kind) in enumerate(json.loads(row.layout))]
+        names, kinds = zip(*json.loads(row.layout))
+        typed = [F.col("fields")[i].cast(kind).alias(name) for i, (name, kind) in enumerate(zip(stored_names(names), kinds))]
         same = files.where(F.col("layout") == row.layout).select("path", "member")
         values = records.where("record > 0").join(same, ["path", "member"], "left_semi")
-        values.select(F.struct("path", "member").alias("source_file"), *typed).write.mode("overwrite").parquet(f"{output_dir}/records/schema={n}")
+        values.select(F.struct("path", "member").alias(SOURCE), *typed).write.mode("overwrite").parquet(f"{output_dir}/records/schema={n}")
     return types
