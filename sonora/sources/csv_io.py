@@ -11,12 +11,11 @@ columns.  The one loss left is that an empty string reads back as NULL.
 
 from __future__ import annotations
 
-import csv
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from sonora.sources.split_csv import csv_fields
 
 WRITE_OPTIONS = {
     "header": "false",
@@ -81,48 +80,25 @@ def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> D
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
-#: With a NULL marker that no text holds, only an empty unquoted field is NULL, and "" is the empty text.
-HEADER_READ_OPTIONS = {**READ_OPTIONS, "header": "true", "enforceSchema": "false", "nullValue": "\x00", "emptyValue": ""}
-
-
-def header_groups(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
-    """(column names, files) for each distinct header among the CSV files at ``path``."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), "value", F.col("_metadata.file_block_start").alias("at"), F.monotonically_increasing_id().alias("place")
-    )
-    # Places grow within a file's first block, so the smallest is that of its first line.
-    first = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    groups: dict[str, list[str]] = {}
-    for row in first.orderBy("file").collect():
-        groups.setdefault(row.header, []).append(row.file)
-    return [(next(csv.reader([header])), files) for header, files in groups.items()]
-
-
 def read_catalog_csv(spark: SparkSession, path: str, columns: list[tuple[str, str]]) -> DataFrame:
     """Read CSV files with a header row, binding values to ``columns`` by header name.
 
-    Files are read together with those of the same header, so the order of
-    columns may differ between files.  Every field is read as text and then
-    cast to its column type; a value that does not parse fails the job (rather
-    than becoming NULL), and a file lacking a column is rejected.
+    Columns may come in another order in every file, and a large file is read by
+    many tasks.  Every field is read as text and then cast to its column type; a
+    value that does not parse fails the job (rather than becoming NULL), and a
+    file lacking a column is rejected.
     """
     typed = []
-    for name, sql_type in columns:
-        v = F.col(f"`{name}`")
+    for i, (name, sql_type) in enumerate(columns):
+        v = F.col("fields")[i]
         if sql_type == "string":
             typed.append(v.alias(name))
             continue
         parsed = v.try_cast(sql_type)
         bad = v.isNotNull() & (v != "") & parsed.isNull()
-        message = F.concat(F.lit(f"value of {name} is not {sql_type}: "), v)
+        message = F.concat(F.lit(f"value of {name} is not {sql_type}: "), v, F.lit(", in "), F.col("source"))
         typed.append(F.when(bad, F.raise_error(message)).otherwise(parsed).cast(sql_type).alias(name))
-    parts = []
-    for names, files in header_groups(spark, path):
-        if absent := [name for name, _ in columns if name not in names]:
-            raise ValueError(f"CSV files {files[:3]} lack columns {absent}")
-        text = StructType([StructField(name, StringType()) for name in names])
-        parts.append(spark.read.options(**HEADER_READ_OPTIONS).schema(text).csv(files).select(*typed))
-    return reduce(DataFrame.unionByName, parts)
+    return csv_fields(spark, path, [name for name, _ in columns]).select(*typed)
 
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, columns: list[tuple[str, str]], parquet_path: str) -> DataFrame:
