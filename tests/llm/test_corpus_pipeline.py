@@ -46,6 +46,11 @@ def test_stages_take_effect_one_after_the_other(spark, corpus, tmp_path):
     assert sum(len(np.frombuffer(r.token_ids, "<u4")) for r in rows) == sum({r.doc_id: r.doc_tokens for r in rows}.values())
 
 
+def test_one_of_repeated_rows_stays(spark, corpus):
+    twice = corpus.where("doc_id IN (4, 5)").unionByName(corpus.where("doc_id = 5"))
+    assert sorted(r.doc_id for r in cp.one_of_near_duplicates(spark, twice, "").collect()) == [4, 5]
+
+
 def test_documents_without_languages_stay(spark, corpus):
     kept = cp.in_a_known_language(spark, corpus.withColumn("lang", F.lit(None).cast("string")), "")
     assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7, 8, 9]
