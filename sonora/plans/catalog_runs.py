@@ -40,7 +40,7 @@ def _schema(columns: list[tuple[str, str]]) -> str:
 class Catalog:
     """The tables that the monthly run keeps under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
         self.tables = MonthlyTables(spark, root, buckets)
         table = lambda *of: MonthlyTable(self.tables, *of)
         self.tracks = table("tracks", _schema(TRACK_COLUMNS), "id")
@@ -143,7 +143,7 @@ def tiles_as_of(catalog: Catalog, month: date, k: int = reports.DEFAULT_K) -> Da
     return reports.long_report(tiles)
 
 
-def run_months(archives: DataFrame, root: str, buckets: int = 16, tiles: bool = True) -> Catalog:
+def run_months(archives: DataFrame, root: str, buckets: int = 8, tiles: bool = True) -> Catalog:
     """Job: merge every month that isn't finished yet, and write its tiles; finished months aren't read again.
 
     A folder whose first month was merged without ``tiles`` never has any.

@@ -32,7 +32,7 @@ class MonthlyTables:
     tables; it must stay the same for a folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
         self._replaced: dict[date, dict[str, set[int]]] = {}
         self._held: list[DataFrame] = []
