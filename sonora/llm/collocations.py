@@ -1,14 +1,16 @@
 """Phrases whose words occur together far more often than apart, for each language.
 
-Mining takes three passes over the texts.  The first counts all words and
-phrases in a fixed number of buckets; a phrase can only be frequent if its
-bucket and those of all its parts are.  The second lists the phrases that pass.
-The third counts these exactly: they are put into double-array tries over
-words, of bounded size, which are broadcast; numpy advances the states of all
-places in many texts at once, word by word, and counts the states that accept.
-The sums of all tasks are added up.
-
-A trie knows words by 64-bit hashes of word and language.
+Mining takes two passes over the texts, however many phrases there are.  The
+first counts all words and phrases in a fixed number of buckets; a phrase can
+only be frequent if its bucket and those of all its parts are.  The second
+counts the phrases that pass, in portions of the texts, and Spark adds these
+counts up.
+
+``occurrences`` counts phrases that are already known.  They are put into
+double-array tries over words, of bounded size, which are broadcast; numpy
+advances the states of all places in many texts at once, word by word, and
+counts the states that accept.  A trie knows words by 64-bit hashes of word and
+language.
 
 Defined results: null texts hold no words; rows without a language count as
 ``UNDETERMINED``; repeated rows count each time; an empty table has no phrases.
@@ -150,15 +152,16 @@ def _hot_buckets(texts: DataFrame, least: int) -> np.ndarray:
     return hot.reshape(-1)
 
 
-def _possible_phrases(texts: DataFrame, least: int) -> DataFrame:
-    """(lang, phrase) of all that may occur ``least`` times, and of an empty phrase for every language."""
+def _frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
+    """(lang, phrase, a) of all that occur ``least`` times or more; an empty phrase has its language's number of words."""
     shared = texts.sparkSession.sparkContext.broadcast(_hot_buckets(texts, least))
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot = shared.value
         for part in _parts(batches):
             text = Text(*part)
             langs, phrases = [np.arange(len(text.langs))], [pa.array([""] * len(text.langs), pa.string())]
+            counts = [np.bincount(text.lang, minlength=len(text.langs))]
             shorter = np.ones(len(text.keys) + 1, bool)
             for length in range(1, LONGEST + 1):
                 places, buckets = text.phrases(length)
@@ -168,13 +171,16 @@ def _possible_phrases(texts: DataFrame, least: int) -> DataFrame:
                 shorter[places] = True
                 # Phrases that share a bucket in these texts may differ, so their full hashes tell them apart.
                 full = sequence_hashes(text.keys, length)[places] if len(places) else buckets
-                first = places[np.unique(full, return_index=True)[1]]
+                _, first, times = np.unique(full, return_index=True, return_counts=True)
+                first = places[first]
+                counts.append(times)
                 langs.append(text.lang[first])
                 phrases.append(text.spelled(first, length))
             names = pa.array(text.langs, pa.string()).take(pa.array(np.concatenate(langs)))
-            yield pa.RecordBatch.from_pydict({"lang": names, "phrase": pa.concat_arrays(phrases)})
+            yield pa.RecordBatch.from_pydict({"lang": names, "phrase": pa.concat_arrays(phrases), "a": np.concatenate(counts).astype(np.int64)})
 
-    return texts.mapInArrow(listed, "lang string, phrase string").distinct()
+    sums = texts.mapInArrow(counted, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    return sums.where((F.col("phrase") == "") | (F.col("a") >= least))
 
 
 @dataclass(frozen=True)
@@ -307,12 +313,16 @@ def _tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size += batch.num_rows
 
 
-def _counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``phrases`` with ``a``, their exact number of occurrences.
+def _with_language(docs: DataFrame) -> DataFrame:
+    return docs.select("text", F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"))
+
+
+def occurrences(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Distinct ``phrases`` (lang, phrase) that occur, with ``a``, how often; written in lower case, one space between words.
 
     Tries are built by the executors; a few at a time are broadcast and counted in one pass.
     """
-    spark = texts.sparkSession
+    spark, texts = docs.sparkSession, _with_language(docs)
     keyed = stored(phrases.mapInArrow(_with_first, "lang string, phrase string, first long"), "phrases")
     ordered = keyed.repartitionByRange("first", "phrase").sortWithinPartitions("first", "phrase")
     numbered = stored(ordered.withColumn("number", F.monotonically_increasing_id()), "numbered-phrases")
@@ -367,8 +377,7 @@ def collocations(docs: DataFrame, least: int = 10, covered_percent: int = 50, be
     that scores lowest.  n is the language's number of words.  A phrase gives way to a longer
     one around it that has at least ``covered_percent`` of its occurrences.
     """
-    texts = docs.select("text", F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"))
-    counted = stored(_counts(texts, _possible_phrases(texts, least)).where(F.col("a") >= F.when(F.col("phrase") == "", 0).otherwise(least)), "phrase-counts")
+    counted = stored(_frequent_phrases(_with_language(docs), least), "phrase-counts")
     words = F.split("phrase", " ")
     inner = F.explode(F.flatten(F.transform(
         F.sequence(F.lit(2), F.size(words) - 1),

@@ -65,6 +65,30 @@ def test_full_buckets_lose_no_phrase(spark, monkeypatch):
     assert sorted(map(tuple, co.collocations(spark.createDataFrame(rows, "text string, lang string")).collect())) == brute_force(rows)
 
 
+def test_texts_are_read_twice_however_many_phrases(spark, monkeypatch):
+    monkeypatch.setattr(co, "PHRASES_PER_TRIE", 10)
+    rows = texts(4, 300)
+    parts = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    found = co.collocations(parts.mapInArrow(noted, parts.schema)).collect()
+    assert sorted(map(tuple, found)) == brute_force(rows)
+    assert read.value == 2 * len(rows)
+
+
+def test_known_phrases_are_counted(spark):
+    rows = texts(5, 200)
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    mined = {(r.lang, r.phrase): r.a for r in co.collocations(docs).collect()}
+    known = spark.createDataFrame([*mined, ("en", "not there")], "lang string, phrase string")
+    assert {(r.lang, r.phrase): r.a for r in co.occurrences(docs, known).where("a > 0").collect()} == mined
+
+
 def test_trie_counts_many_phrases():
     rng = random.Random(3)
     phrases = sorted({" ".join(f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(rng.randint(0, 3))) for _ in range(60_000)})
