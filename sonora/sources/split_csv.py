@@ -41,8 +41,13 @@ def _files(path: str) -> tuple[FileSystem, list[tuple[str, int]]]:
 
 def record_ends(data: bytes, inside: bool) -> np.ndarray:
     """Places after each line break outside quotes, given whether the data begins inside some."""
-    letters = np.frombuffer(data, np.uint8)
-    return np.flatnonzero((letters == ord("\n")) & ((np.cumsum(letters == ord('"')) + inside) & 1 == 0)) + 1
+    ends, quotes = [np.empty(0, np.int64)], int(inside)
+    for begin in range(0, len(data), _READ_BYTES):  # the running count takes many times the memory of its letters
+        letters = np.frombuffer(data, np.uint8, min(_READ_BYTES, len(data) - begin), begin)
+        counted = np.cumsum(letters == ord('"')) + quotes
+        ends.append(np.flatnonzero((letters == ord("\n")) & (counted & 1 == 0)) + begin + 1)
+        quotes = int(counted[-1]) & 1
+    return np.concatenate(ends)
 
 
 def first_record(file: BinaryIO) -> bytes:
@@ -108,15 +113,15 @@ def csv_fields(spark: SparkSession, path: str, names: list[str], part_bytes: int
         for row in (row for batch in batches for row in batch.to_pylist()):
             with files.open_input_file(row["path"]) as file:
                 head = first_record(file)
-                text = records_of_part(file, row["begin"], row["end"], row["inside"])
+                text = io.BytesIO(records_of_part(file, row["begin"], row["end"], row["inside"]))
             if not row["begin"]:
-                text = text[len(head):]
+                text.seek(len(head))
             header = next(csv.reader(io.StringIO(head.decode(), newline="")))
             if absent := set(names) - set(header):
                 raise ValueError(f"{row['path']} lacks columns {sorted(absent)}")
             places = [header.index(name) for name in names]
             source, some = f"{row['path']} from byte {row['begin']}", []
-            for fields in csv.reader(io.StringIO(text.decode(), newline=""), quoting=csv.QUOTE_NOTNULL):
+            for fields in csv.reader(io.TextIOWrapper(text, "utf-8", newline=""), quoting=csv.QUOTE_NOTNULL):
                 if len(fields) != len(header):
                     raise ValueError(f"a record in {source} has {len(fields)} fields instead of {len(header)}")
                 some.append([fields[at] for at in places])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import tracemalloc
 
 import pytest
 
@@ -48,3 +49,13 @@ def test_folder_read_in_small_parts(spark, tmp_path):
     (tmp_path / "c.csv").write_bytes(b"id,name\n1\n")
     with pytest.raises(Exception, match="1 fields instead of 2"):
         sc.csv_fields(spark, str(tmp_path), ["id", "name"]).collect()
+
+
+def test_record_ends_takes_little_memory():
+    data = b'1,"two\n lines"\n' * (2 << 20)
+    tracemalloc.start()
+    ends = sc.record_ends(data, False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(ends) == 2 << 20 and ends[-1] == len(data)
+    assert peak < 3 * len(data)
