@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from fnmatch import fnmatch
 from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 from sonora.sources.archives import LONGEST_FIELD, MEMBER_COLUMNS, RECORD_SCHEMA, typed_records
+from sonora.sources.split_csv import record_ends
 
 #: Bytes of text in one block, unless a single record is longer.
 BLOCK_BYTES = 8 << 20
@@ -36,14 +36,12 @@ BLOCK_BYTES = 8 << 20
 
 def record_blocks(stream: BinaryIO, size: int = BLOCK_BYTES) -> Iterator[tuple[int, bytes]]:
     """(records before it, text) of each block of whole CSV records; a header counts as a record."""
-    held, quotes, before, inside = [], 0, 0, 0
+    held, before, inside = [], 0, False
     while chunk := stream.read(size):
-        letters = np.frombuffer(chunk, np.uint8)
-        counted = np.cumsum(letters == ord('"')) + quotes
-        ends = np.flatnonzero((letters == ord("\n")) & (counted & 1 == 0))
-        quotes = int(counted[-1]) & 1
+        ends = record_ends(chunk, inside)
+        inside ^= chunk.count(b'"') % 2 == 1
         if len(ends):
-            cut = int(ends[-1]) + 1
+            cut = int(ends[-1])
             yield before, b"".join([*held, chunk[:cut]])
             before, held = before + len(ends), []
             chunk = chunk[cut:]
@@ -91,14 +89,16 @@ class ZippedCsvReader(DataSourceReader):
                 members += [Member(files, file, name) for name in archive.namelist() if fnmatch(name, self._member)]
         return members
 
-    def read(self, partition: Member) -> Iterator[tuple]:
+    def read(self, partition: Member) -> Iterator[pa.RecordBatch]:
+        """One batch a block: Spark would gather thousands of single rows, each a block, before it takes them."""
         with partition.files.open_input_file(partition.archive) as packed, zipfile.ZipFile(packed) as archive, archive.open(partition.name) as stream:
             header = None
             for before, text in record_blocks(stream, self._block_bytes):
                 if header is None:
                     header, text = _header_and_rest(text)
                     before = 1
-                yield partition.archive, partition.name, before - 1, header, text.decode()
+                block = {"path": partition.archive, "member": partition.name, "before": before - 1, "header": header, "text": text.decode()}
+                yield pa.RecordBatch.from_pylist([block])
 
 
 def _header_and_rest(text: bytes) -> tuple[str, bytes]:
@@ -146,5 +146,6 @@ def zipped_records(spark: SparkSession, path: str, member: str, block_bytes: int
                 yield pa.RecordBatch.from_arrays([pa.array(v, kind) for v, kind in zip(found.values(), kinds)], names=list(found))
 
     blocks = spark.read.format("zipped_csv").option("member", member).option("blockbytes", block_bytes).load(path)
-    records = blocks.repartition("path", "before").mapInArrow(parsed, RECORD_SCHEMA)
+    # Each block is a group, so that a Python worker gets one at a time.
+    records = blocks.groupBy("path", "member", "before").applyInArrow(parsed, RECORD_SCHEMA)
     return typed_records(records, member).select(*[name for name, _ in columns])

@@ -74,3 +74,9 @@ def test_bad_records_and_missing_archives_fail(spark, tmp_path):
         zf.zipped_records(spark, str(tmp_path), "artists.csv").collect()
     with pytest.raises(Exception, match="nowhere"):
         zf.zipped_records(spark, str(tmp_path / "nowhere.zip"), "artists.csv").collect()
+
+
+def test_blocks_are_handed_over_one_by_one(folder):
+    reader = zf.ZippedCsvReader(str(folder), "artists.csv", 500)
+    blocks = [block for member in reader.partitions() for block in reader.read(member)]
+    assert len(blocks) > 10 and {block.num_rows for block in blocks} == {1}
