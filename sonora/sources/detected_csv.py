@@ -77,18 +77,25 @@ def unknown_csv_records(archives: DataFrame) -> DataFrame:
 
 def detected_types(records: DataFrame) -> DataFrame:
     """One row per file and column: position from 1, name, type, records, and how many of them lack a value."""
-    cells = records.select("path", "member", "record", "header", F.posexplode("fields").alias("at", "value"))
-    value, counts = F.col("value"), F.col("record") > 0
+    cells = records.select("path", "member", "record", F.posexplode(F.arrays_zip("header", "fields")).alias("at", "cell"))
+    value, counts = F.col("cell.fields"), F.col("record") > 0
     whole = value.rlike(_WHOLE_NUMBER) & value.try_cast("bigint").isNotNull()
-    every = lambda fits: F.coalesce(F.min(F.when(counts & value.isNotNull(), fits)), F.lit(False))
+    every = lambda fits: F.min(F.when(counts & value.isNotNull(), fits))
+    # The name is a key here: with a maximum of texts, Spark would sort all cells instead of adding them up by hash.
+    named = cells.groupBy("path", "member", "at", F.col("cell.header").alias("column_name")).agg(
+        every(whole).alias("whole"),
+        every(value.rlike(_DECIMAL_NUMBER)).alias("decimal"),
+        F.count_if(counts).alias("records"),
+        F.count_if(counts & value.isNull()).alias("missing"),
+    )
     return (
-        cells.groupBy("path", "member", "at")
+        named.groupBy("path", "member", "at")
         .agg(
-            F.max(F.get("header", F.col("at"))).alias("column_name"),
-            every(whole).alias("whole"),
-            every(value.rlike(_DECIMAL_NUMBER)).alias("decimal"),
-            F.count_if(counts).cast("bigint").alias("records"),
-            F.count_if(counts & value.isNull()).cast("bigint").alias("missing"),
+            F.max("column_name").alias("column_name"),
+            F.coalesce(F.min("whole"), F.lit(False)).alias("whole"),
+            F.coalesce(F.min("decimal"), F.lit(False)).alias("decimal"),
+            F.sum("records").alias("records"),
+            F.sum("missing").alias("missing"),
         )
         .select(
             "path",
@@ -137,6 +144,6 @@ def convert_detected(archives: DataFrame, output_dir: str) -> DataFrame:
         names, kinds = zip(*json.loads(row.layout))
         typed = [F.col("fields")[i].cast(kind).alias(name) for i, (name, kind) in enumerate(zip(stored_names(names), kinds))]
         same = files.where(F.col("layout") == row.layout).select("path", "member")
-        values = records.where("record > 0").join(same, ["path", "member"], "left_semi")
+        values = records.where("record > 0").join(F.broadcast(same), ["path", "member"], "left_semi")
         values.select(F.struct("path", "member").alias(SOURCE), *typed).write.mode("overwrite").parquet(f"{output_dir}/records/schema={n}")
     return types

@@ -26,3 +26,10 @@ def test_any_header_is_reported_and_converted(spark, scratch_dir):
     table = spark.read.parquet(f"{scratch_dir}/records/schema=0")
     assert table.columns == ["source_file", "id", "ID_2", "id_3", "column_4", "a, b (c)", "source_file_6"]
     assert sorted(r[1:4] for r in map(tuple, table.collect())) == [(1, 2.5, "x"), (7, 8.0, None)]
+
+
+def test_cells_are_added_up_without_sorting_them(spark, capsys):
+    records = spark.createDataFrame([("p", "m", 0, ["a"], ["a"])], "path string, member string, record long, header array<string>, fields array<string>")
+    dc.detected_types(records).explain()
+    aggregates = [line for line in capsys.readouterr().out.split("Generate")[0].splitlines() if "Aggregate" in line]
+    assert "HashAggregate" in aggregates[-1]
