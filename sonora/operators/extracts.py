@@ -166,11 +166,9 @@ def merge_history(history: DataFrame, month_records: DataFrame, value_cols: list
     return both.select("artist_id", F.explode(versions).alias("version")).select("artist_id", "version.*")
 
 
-def changed_ids(before: DataFrame | None, after: DataFrame, columns: list[str]) -> DataFrame:
-    """Ids whose values differ between two current tables, or that are new (column ``id``)."""
-    if before is None:
-        return after.select("id")
-    prev = before.select("id", *[F.col(c).alias(f"_o_{c}") for c in columns if c != "id"], F.lit(True).alias("_seen"))
-    joined = after.select("id", *[c for c in columns if c != "id"]).join(prev, "id", "left")
-    diff = F.col("_seen").isNull() | _differs([c for c in columns if c != "id"], "_o_")
-    return joined.where(diff).select("id")
+def changed_rows(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of the current table ``after`` whose id is new or has other values than in ``before``."""
+    values = [c for c in columns if c != "id"]
+    prev = before.select("id", *[F.col(c).alias(f"_o_{c}") for c in values], F.lit(True).alias("_seen"))
+    joined = after.where("id IS NOT NULL").join(prev, "id", "left")
+    return joined.where(F.col("_seen").isNull() | _differs(values, "_o_")).select(*columns)

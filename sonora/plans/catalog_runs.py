@@ -24,7 +24,7 @@ from sonora.operators.fact import FACT_NAMES, build_fact, known_artists, track_c
 from sonora.plans import inputs
 from sonora.plans.extract_jobs import ARTIST_NAMES, TRACK_NAMES, extract_artists, extract_tracks, months_of
 from sonora.schemas import ARTIST_COLUMNS, FACT_COLUMNS, TRACK_COLUMNS
-from sonora.session import new_run_dir
+from sonora.session import new_run_dir, together
 from sonora.sources.monthly import MonthlyTable, MonthlyTables
 
 #: Loudness totals are exact, so that adding and taking away leaves no error.
@@ -51,10 +51,11 @@ class Catalog:
         self.best_artists = table("best_artists", "part int, total bigint, total_followers double, artist_id string, artist_name string, followers double, artist_popularity bigint, avg_loudness double", "part")
 
 
-def _changed(current: MonthlyTable, records: DataFrame, names: list[str]) -> DataFrame:
-    """A month's latest values per id, where they differ from the current ones."""
-    latest = current.tables.hold(ex.latest_by_id(records, names).select(*names))
-    return current.tables.hold(latest.join(ex.changed_ids(current.rows(), latest, names), "id", "left_semi"))
+def _merge_records(current: MonthlyTable, month: date, records: DataFrame, names: list[str]) -> DataFrame:
+    """Merge a month's latest values per id into a table; returns the rows that differ from the ones before."""
+    changed = current.tables.hold(ex.changed_rows(current.rows(), ex.latest_by_id(records, names), names))
+    current.put(month, changed, changed)
+    return changed
 
 
 def merge_month(catalog: Catalog, month: date, archives: DataFrame) -> tuple[set[int], DataFrame]:
@@ -64,20 +65,20 @@ def merge_month(catalog: Catalog, month: date, archives: DataFrame) -> tuple[set
     and only their buckets are written.  Returns the fact's new buckets and the
     change in every artist's tracks.
     """
-    tracks = _changed(catalog.tracks, extract_tracks(archives), TRACK_NAMES)
-    artists = _changed(catalog.artists, extract_artists(archives), ARTIST_NAMES)
-    catalog.tracks.put(month, tracks, tracks)
-    catalog.artists.put(month, artists, artists)
+    tracks, artists = together(
+        catalog.tables.spark,
+        lambda: _merge_records(catalog.tracks, month, extract_tracks(archives), TRACK_NAMES),
+        lambda: _merge_records(catalog.artists, month, extract_artists(archives), ARTIST_NAMES),
+    )
     now = catalog.tracks.rows()
     crediting = track_credits(now).join(artists.select(F.col("id").alias("artist_ref")), "artist_ref", "left_semi")
     hold = catalog.tables.hold
     affected = hold(tracks.select(F.col("id").alias("track_id")).union(crediting.select("track_id")).distinct())
     before = catalog.fact.rows().join(affected, "track_id", "left_semi")
-    after = build_fact(now.join(affected.select(F.col("track_id").alias("id")), "id", "left_semi"), catalog.artists.rows())
-    after = hold(after)
-    gained = hold(_per_artist(after, 1).unionByName(_per_artist(before, -1)).groupBy("artist_id").agg(
+    after = hold(build_fact(now.join(affected.select(F.col("track_id").alias("id")), "id", "left_semi"), catalog.artists.rows()))
+    gained = _per_artist(after, 1).unionByName(_per_artist(before, -1)).groupBy("artist_id").agg(
         *[F.sum(c).cast(kind).alias(c) for c, kind in (("tracks", "bigint"), ("measured", "bigint"), ("loudness", EXACT))]
-    ))
+    )
     buckets = catalog.fact.put(month, affected, after)
     return buckets, _credited_rows(catalog, artists, gained)
 

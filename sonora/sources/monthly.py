@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonora.session import path_exists
+from sonora.session import delete_folder, new_run_dir, path_exists
 
 _RECORD = "table_name string, bucket int, merged_month date"
 
@@ -35,7 +35,7 @@ class MonthlyTables:
     def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
         self._replaced: dict[date, dict[str, set[int]]] = {}
-        self._held: list[DataFrame] = []
+        self._held: list[str] = []
         if path_exists(spark, f"{self.root}/months"):
             for table, bucket, month in spark.read.schema(_RECORD).parquet(f"{self.root}/months").collect():
                 of_month = self._replaced.setdefault(month, defaultdict(set))
@@ -53,12 +53,15 @@ class MonthlyTables:
         self._replaced[month] = defaultdict(set)
 
     def hold(self, df: DataFrame) -> DataFrame:
-        """Keep what several steps of a month read, until the month is finished.
+        """Write what several steps of a month read, and read it from there until the month is finished.
 
-        All it is made from lies in files that don't change, so what a lost executor held is computed again.
+        Files show how little a month changes: steps then take as many tasks as the rows need, where
+        cached rows would stay spread over all shuffle partitions.
         """
-        self._held.append(df.persist())
-        return df
+        path = new_run_dir(self.spark, "month-step")
+        df.write.parquet(path)
+        self._held.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def replaced(self, month: date, table: str, buckets: set[int]) -> None:
         self._replaced[month][table] |= buckets
@@ -69,7 +72,7 @@ class MonthlyTables:
         record = self.spark.createDataFrame(rows or [(None, None)], "table_name string, bucket int").coalesce(1)
         record.write.mode("overwrite").parquet(f"{self.root}/months/merged_month={month}")
         while self._held:
-            self._held.pop().unpersist()
+            delete_folder(self.spark, self._held.pop())
 
     def versions(self, table: str, as_of: date | None) -> dict[date, set[int]]:
         """Which buckets to read from which month's folder."""
@@ -111,10 +114,9 @@ class MonthlyTable:
 
     def put(self, month: date, keys: DataFrame, rows: DataFrame) -> set[int]:
         """Replace all rows of these keys by ``rows``; returns the buckets that were written anew."""
-        keys = keys.select(self.key).distinct()
         touched = {row[0] for row in keys.select(self.bucket()).distinct().collect()}
         if touched:
-            kept = self.rows(buckets=touched).join(keys, self.key, "left_anti").select(*rows.columns)
+            kept = self.rows(buckets=touched).join(keys.select(self.key), self.key, "left_anti").select(*rows.columns)
             dealt = kept.unionByName(rows).withColumn("bucket", self.bucket()).repartition(len(touched), "bucket")
             ordered = dealt.sortWithinPartitions("bucket", *self.order)
             ordered.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/merged_month={month}")

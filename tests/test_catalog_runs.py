@@ -120,3 +120,16 @@ def test_a_stopped_run_continues_and_a_finished_month_is_left_alone(spark, small
     late = small.where("extract_month = '2021-01-01'").withColumn("extract_month", F.lit(date(2020, 12, 1)))
     with pytest.raises(ValueError, match="can't be merged after"):
         cr.run_months(late, root, buckets=4)
+
+
+def test_steps_of_a_month_take_as_many_tasks_as_their_rows_need(spark, small, scratch_dir):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        catalog = cr.Catalog(spark, f"{scratch_dir}/catalog")
+        month = date(2021, 1, 1)
+        catalog.tables.begin(month)
+        held = catalog.tables.hold(ex.latest_by_id(extract_tracks(small.where(F.col("extract_month") == F.lit(month))), TRACK_NAMES))
+        assert held.count() == 60 and held.rdd.getNumPartitions() < 10
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
