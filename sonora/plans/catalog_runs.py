@@ -13,6 +13,7 @@ artists its totals and best rows.  A month's tiles come from these alone.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,9 +98,13 @@ def _per_artist(fact: DataFrame, sign: int) -> DataFrame:
 def _credited_rows(catalog: Catalog, artists: DataFrame, gained: DataFrame) -> DataFrame:
     """New rows of credited artists: those whose own values changed or whose tracks did; ``tracks`` may be 0."""
     totals = ["tracks", "measured", "loudness"]
-    old = catalog.credited.rows().select("artist_id", *totals)
-    ids = artists.select(F.col("id").alias("artist_id")).union(gained.where("tracks != 0 OR measured != 0 OR loudness != 0").select("artist_id")).distinct()
-    summed = old.unionByName(gained).join(ids, "artist_id", "left_semi").groupBy("artist_id").agg(*[F.sum(c).alias(c) for c in totals])
+    parts = [
+        catalog.credited.rows().select("artist_id", *totals, F.lit(True).alias("credited"), F.lit(False).alias("new")),
+        gained.select("artist_id", *totals, F.lit(True).alias("credited"), F.expr("tracks != 0 OR measured != 0 OR loudness != 0").alias("new")),
+        artists.select(F.col("id").alias("artist_id"), *[F.lit(0).alias(c) for c in totals], F.lit(False).alias("credited"), F.lit(True).alias("new")),
+    ]
+    summed = reduce(DataFrame.unionByName, parts).groupBy("artist_id").agg(*[F.sum(c).alias(c) for c in totals], F.max("credited").alias("credited"), F.max("new").alias("new"))
+    summed = summed.where("credited AND new").drop("credited", "new")
     return known_artists(catalog.artists.rows()).join(summed, "artist_id").select(
         "artist_id", "artist_name", "followers", "artist_popularity", "tracks", "measured", F.col("loudness").cast(EXACT).alias("loudness")
     )
@@ -114,24 +119,35 @@ def _best(rows: DataFrame, key: str, measures: list[str], k: int) -> DataFrame:
 
 def refresh_tiles(catalog: Catalog, month: date, fact_buckets: set[int], credited: DataFrame, k: int = reports.DEFAULT_K) -> DataFrame:
     """The eight tiles after a month, in long form, from the buckets that it changed and the others' stored summaries."""
-    spark = catalog.tables.spark
-    credited = catalog.tables.hold(credited)
-    artist_buckets = catalog.credited.put(month, credited, credited.where("tracks > 0"))
-    parts = lambda buckets: spark.createDataFrame([(b,) for b in sorted(buckets)], "part int")
+    together(
+        catalog.tables.spark,
+        lambda: _refresh_best_tracks(catalog, month, fact_buckets, k),
+        lambda: _refresh_best_artists(catalog, month, credited, k),
+    )
+    return tiles_as_of(catalog, month, k)
+
 
-    tracks = reports.per_track(catalog.fact.rows(buckets=fact_buckets)).withColumn("part", catalog.fact.bucket())
+def _parts(catalog: Catalog, buckets: set[int]) -> DataFrame:
+    return catalog.tables.spark.createDataFrame([(b,) for b in sorted(buckets)], "part int")
+
+
+def _refresh_best_tracks(catalog: Catalog, month: date, buckets: set[int], k: int) -> None:
+    tracks = reports.per_track(catalog.fact.rows(buckets=buckets)).withColumn("part", catalog.fact.bucket())
     tracks = tracks.withColumn("total", F.count(F.lit(1)).over(Window.partitionBy("part")))
     columns = ["part", "total", "track_id", "track_name", "track_popularity"]
-    catalog.best_tracks.put(month, parts(fact_buckets), _best(tracks, "track_id", ["track_popularity"], k).select(*columns))
+    catalog.best_tracks.put(month, _parts(catalog, buckets), _best(tracks, "track_id", ["track_popularity"], k).select(*columns))
+
 
-    artists = catalog.credited.rows(buckets=artist_buckets).withColumn("part", catalog.credited.bucket())
+def _refresh_best_artists(catalog: Catalog, month: date, credited: DataFrame, k: int) -> None:
+    credited = catalog.tables.hold(credited)
+    buckets = catalog.credited.put(month, credited, credited.where("tracks > 0"))
+    artists = catalog.credited.rows(buckets=buckets).withColumn("part", catalog.credited.bucket())
     artists = artists.withColumn("avg_loudness", F.when(F.col("measured") > 0, F.col("loudness").cast("double") / F.col("measured")))
     whole = Window.partitionBy("part")
     artists = artists.withColumns({"total": F.count(F.lit(1)).over(whole), "total_followers": F.sum("followers").over(whole)})
     columns = ["part", "total", "total_followers", "artist_id", "artist_name", "followers", "artist_popularity", "avg_loudness"]
     best = _best(artists, "artist_id", ["followers", "artist_popularity", "avg_loudness"], k)
-    catalog.best_artists.put(month, parts(artist_buckets), best.select(*columns))
-    return tiles_as_of(catalog, month, k)
+    catalog.best_artists.put(month, _parts(catalog, buckets), best.select(*columns))
 
 
 def tiles_as_of(catalog: Catalog, month: date, k: int = reports.DEFAULT_K) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import zipfile
 from datetime import date, datetime
 from glob import glob
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,15 @@ def test_steps_of_a_month_take_as_many_tasks_as_their_rows_need(spark, small, sc
         assert held.count() == 60 and held.rdd.getNumPartitions() < 10
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_best_tracks_and_artists_are_refreshed_at_the_same_time(spark, small, scratch_dir, monkeypatch):
+    both, best = Barrier(2, timeout=60), cr._best
+
+    def meet(*args):
+        both.wait()
+        return best(*args)
+
+    monkeypatch.setattr(cr, "_best", meet)
+    catalog = cr.run_months(small.where("extract_month = '2021-01-01'"), f"{scratch_dir}/catalog", buckets=4)
+    assert cr.dashboard_history(catalog).where("tile = 'total_tracks'").first()["value"] == 60
