@@ -4,7 +4,8 @@ A line's tokens are its shingles of five words (a shorter line is one token).
 Tokens are ordered by rarity; two lines with Jaccard similarity of at least
 ``SIMILARITY`` must then share one among the first few, so only those are
 joined.  Lines of equal token sets are one entry.  Lines that meet are filtered
-by length and by the token's position, then their whole sets are compared.
+by short sketches of their sets, by length and by the token's position, then
+their whole sets are compared.
 
 A line goes if an earlier one, in a smaller doc_id or higher up in the same
 document, is similar.  Lines are judged on the input, not on what is left.
@@ -40,6 +41,9 @@ RARITY_GROUPS = 1 << 16
 #: Lines of one token that a task holds from each of two parts.
 TOKEN_PART = 2048
 
+#: Bits of a line's sketch.
+SKETCH_BITS = 256
+
 _NEW_LINE = ord("\n")
 _HASH_BITS = 38
 _TOKEN_BITS = 42
@@ -61,13 +65,16 @@ class Shingles:
         self.row, self.line = table.text[heads], above[heads]
         # Where each line's shingles start: all runs of the full length, or the one run that a short line is.
         count = np.maximum(words - SHINGLE_WORDS + 1, 1)
+        first = np.cumsum(count) - count
         self.owner = np.repeat(np.arange(len(heads)), count)
-        starts = np.arange(len(self.owner)) + np.repeat(heads - (np.cumsum(count) - count), count)
+        starts = np.arange(len(self.owner)) + np.repeat(heads - first, count)
         self.hash = np.zeros(len(starts), np.uint64)
-        length = np.minimum(words, SHINGLE_WORDS)[self.owner]
-        for n in range(1, SHINGLE_WORDS + 1):
-            if len(at := np.flatnonzero(length == n)):
-                self.hash[at] = mixed(sequence_hashes(table.hash, n)[starts[at]] + np.uint64(n))
+        full = np.flatnonzero((words >= SHINGLE_WORDS)[self.owner])
+        if len(full):
+            self.hash[full] = mixed(sequence_hashes(table.hash, SHINGLE_WORDS)[starts[full]])
+        for at in range(SHINGLE_WORDS - 1):
+            short = np.flatnonzero((words < SHINGLE_WORDS) & (words > at))
+            self.hash[first[short]] = mixed(self.hash[first[short]] + table.hash[heads[short] + at])
 
 
 class LineTokens:
@@ -190,21 +197,15 @@ def similar_to_earlier(token: int, places: list[tuple[int, int]], asked: list[bo
     return found
 
 
-def _compare_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the lines of each token in a sorted partition; a token cut by a batch's end waits for the next batch."""
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows of a sorted partition and the places where each group of a token's lines begins.
+
+    A group cut by a batch's end waits for the next batch.
+    """
 
-    def later(rows: pa.Table) -> pa.RecordBatch:
+    def edges(rows: pa.Table) -> np.ndarray:
         keys = np.stack([rows[c].to_numpy() for c in ("token", "part_a", "part_b")])
-        edges = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        docs, lines, asked = rows["doc_id"].to_numpy(), rows["line"].to_numpy(), rows["asked"].to_pylist()
-        sets = rows["tokens"].combine_chunks()
-        ends, flat = sets.offsets.to_numpy(), sets.values.to_numpy()
-        gone = []
-        for a, b in zip([0, *edges.tolist()], [*edges.tolist(), rows.num_rows]):
-            if b - a > 1:
-                some = [flat[ends[i]:ends[i + 1]] for i in range(a, b)]
-                gone += [a + i for i in similar_to_earlier(int(short_tokens(keys[0, a:a + 1])[0]), list(zip(docs[a:b].tolist(), lines[a:b].tolist())), asked[a:b], some)]
-        return pa.RecordBatch.from_pydict({"doc_id": docs[gone], "line": lines[gone]})
+        return np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
 
     held = None
     for batch in batches:
@@ -212,13 +213,65 @@ def _compare_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             continue
         rows = pa.Table.from_batches([batch])
         held = pa.concat_tables([held, rows]) if held else rows
-        keys = np.stack([held[c].to_numpy() for c in ("token", "part_a", "part_b")])
-        last = int(np.flatnonzero((keys != keys[:, -1:]).any(axis=0)).max(initial=-1)) + 1
-        if last:
-            yield later(held.slice(0, last))
-            held = held.slice(last)
+        begins = edges(held)
+        if len(begins):
+            yield held.slice(0, begins[-1]), np.append(0, begins[:-1])
+            held = held.slice(begins[-1])
     if held:
-        yield later(held)
+        yield held, np.zeros(1, np.int64)
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines with a few bits instead of their tokens: each tells if an odd number of tokens falls on it."""
+    for batch in batches:
+        tokens = batch.column("tokens")
+        size = tokens.value_lengths().to_numpy(zero_copy_only=False)
+        places = np.repeat(np.arange(len(size)) * SKETCH_BITS, size) + tokens.flatten().to_numpy() % SKETCH_BITS
+        odd = np.bincount(places, minlength=len(size) * SKETCH_BITS).astype(np.uint8) & 1
+        sketch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SKETCH_BITS // 8), len(size), [None, pa.py_buffer(np.packbits(odd))])
+        others = [c for c in batch.schema.names if c != "tokens"]
+        yield batch.select(others).append_column("size", pa.array(size, pa.int32())).append_column("sketch", sketch.cast(pa.binary()))
+
+
+def may_be_similar(size: np.ndarray, sketch: np.ndarray, asked: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Lines that may be similar to another one of their group, where the later of the two is asked for.
+
+    Lines are ordered by place, and ``end`` is where each one's group ends.
+    Two sketches differ in no more bits than the sets in tokens, so no similar line is left out.
+    """
+    found = np.zeros(len(size), bool)
+    early, apart = np.arange(len(size)), 1
+    while len(early := early[early + apart < end[early]]):
+        late = early + apart
+        some = asked[late]
+        a, b = early[some], late[some]
+        differ = np.maximum(np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64), np.abs(size[a] - size[b]))
+        near = (1 + SIMILARITY) * differ <= (1 - SIMILARITY) * (size[a] + size[b]) + 1e-9
+        found[a[near]] = found[b[near]] = True
+        apart += 1
+    return found
+
+
+def _lines_to_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, begins in _whole_groups(batches):
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(rows.num_rows, -1)
+        ends = np.append(begins[1:], rows.num_rows)
+        found = may_be_similar(rows["size"].to_numpy().astype(np.int64), sketch, rows["asked"].to_numpy(), np.repeat(ends, ends - begins))
+        yield from rows.select(["token", "part_a", "part_b", "doc_id", "line", "asked"]).filter(pa.array(found)).to_batches()
+
+
+def _compare_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the lines of each token in a sorted partition."""
+    for rows, begins in _whole_groups(batches):
+        tokens, docs, lines, asked = rows["token"].to_numpy(), rows["doc_id"].to_numpy(), rows["line"].to_numpy(), rows["asked"].to_pylist()
+        sets = rows["tokens"].combine_chunks()
+        ends, flat = sets.offsets.to_numpy(), sets.values.to_numpy()
+        gone = []
+        for a, b in zip(begins.tolist(), [*begins[1:].tolist(), rows.num_rows]):
+            if b - a > 1:
+                some = [flat[ends[i]:ends[i + 1]] for i in range(a, b)]
+                gone += [a + i for i in similar_to_earlier(int(short_tokens(tokens[a:a + 1])[0]), list(zip(docs[a:b].tolist(), lines[a:b].tolist())), asked[a:b], some)]
+        yield pa.RecordBatch.from_pydict({"doc_id": docs[gone], "line": lines[gone]})
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,19 +331,27 @@ def _without_similar_lines(texts: DataFrame) -> DataFrame:
     )
 
     # The others are compared with all earlier lines of their tokens, large groups part by part.
+    # Sketches tell most of them apart, so that few sets are sent to where a token's lines meet.
     rest = matched.where("NOT similar").select("doc_id", "line", F.lit(True).alias("asked"))
     members = shared.where("n > 2").join(rest, ["doc_id", "line"], "left")
     members = members.join(members.where("asked").select("token").distinct(), "token", "left_semi")
-    parts = F.ceil(F.col("n") / TOKEN_PART)
-    own = F.pmod(F.xxhash64("doc_id", "line"), parts)
-    met = (
-        members.select("token", "doc_id", "line", F.coalesce("asked", F.lit(False)).alias("asked"), own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
-        .select("token", F.least("own", "other").alias("part_a"), F.greatest("own", "other").alias("part_b"), "doc_id", "line", "asked")
+    sketched = (
+        members.select("token", "doc_id", "line", F.coalesce("asked", F.lit(False)).alias("asked"), F.ceil(F.col("n") / TOKEN_PART).alias("parts"))
         .join(sets, ["doc_id", "line"])
-        .repartition("token", "part_a", "part_b")
-        .sortWithinPartitions("token", "part_a", "part_b")
+        .select("token", "doc_id", "line", "asked", "parts", "tokens")
+        .mapInArrow(_sketches, "token long, doc_id long, line int, asked boolean, parts long, size int, sketch binary")
+    )
+    own = F.pmod(F.xxhash64("doc_id", "line"), "parts")
+    group = ["token", "part_a", "part_b"]
+    met = (
+        sketched.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+        .select("token", F.least("own", "other").alias("part_a"), F.greatest("own", "other").alias("part_b"), "doc_id", "line", "asked", "size", "sketch")
+        .repartition(*group)
+        .sortWithinPartitions(*group, "doc_id", "line")
+        .mapInArrow(_lines_to_compare, "token long, part_a long, part_b long, doc_id long, line int, asked boolean")
     )
-    late = met.select("token", "part_a", "part_b", "doc_id", "line", "asked", "tokens").mapInArrow(_compare_lines, "doc_id long, line int")
+    compared = met.join(sets, ["doc_id", "line"]).select(*group, "doc_id", "line", "asked", "tokens").repartition(*group).sortWithinPartitions(*group)
+    late = compared.mapInArrow(_compare_lines, "doc_id long, line int")
 
     # A later copy of a line goes in any case, so only first ones had to be compared.
     similar = matched.where("similar").select("doc_id", "line").unionByName(late.distinct())

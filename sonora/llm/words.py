@@ -11,8 +11,8 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15  # an odd multiplier
 _LONG_WORD = 48
-_BREAKS = np.zeros(256, bool)
-_BREAKS[[9, 10, 11, 12, 13, 32]] = True
+#: What to keep of eight bytes of which the first few belong to a word.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -51,7 +51,7 @@ class WordTable:
         stored = texts.buffers()[2]
         self.data = np.frombuffer(stored, np.uint8)[offsets[0]:offsets[-1]] if stored is not None else np.empty(0, np.uint8)
         self.begin = offsets - offsets[0]
-        inside = ~_BREAKS[self.data]
+        inside = (self.data - np.uint8(9) > 4) & (self.data != 32)
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
@@ -59,7 +59,7 @@ class WordTable:
         first[edges] = inside[edges]
         last[edges - 1] = inside[edges - 1]
         self.start, self.end = np.flatnonzero(first), np.flatnonzero(last) + 1
-        self.text = np.searchsorted(self.begin, self.start, "right") - 1
+        self.text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(self.start, self.begin)))
         self.hash = self._hashes()
 
     def _hashes(self) -> np.ndarray:
@@ -67,10 +67,14 @@ class WordTable:
 
         size = self.end - self.start
         values = size.astype(np.uint64)
+        # Eight bytes at a time, read as one number from any place.
+        eights = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
         words = np.flatnonzero(size <= _LONG_WORD)
-        for at in range(min(_LONG_WORD, int(size.max(initial=0)))):
-            words = words[size[words] > at]
-            values[words] = values[words] * np.uint64(_BASE) + self.data[self.start[words] + at]
+        for at in range(0, min(_LONG_WORD, int(size.max(initial=0))), 8):
+            if at:
+                words = words[size[words] > at]
+            piece = eights[self.start[words] + at] & _FIRST_BYTES[np.minimum(size[words] - at, 8)]
+            values[words] = mixed(values[words] * np.uint64(_BASE) + piece)
         for word in np.flatnonzero(size > _LONG_WORD):
             values[word] = xxh64_intdigest(self.data[self.start[word]:self.end[word]].tobytes())
         return mixed(values)

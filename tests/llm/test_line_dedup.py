@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from sonora.llm import line_dedup as ld
 
 
@@ -69,3 +72,27 @@ def test_prefix_is_long_enough_for_any_similar_line():
         # A set that lacks all tokens of the prefix shares too few.
         prefix = int(ld.prefix_length(size))
         assert size - prefix < ld.SIMILARITY * size <= size - prefix + 1 + 1e-9
+
+
+def test_sketches_leave_out_unrelated_lines_only():
+    rng = np.random.default_rng(4)
+    sets = []
+    for size in [1, 2, 5, 9, 30, 60, 100, 900] * 6:
+        own = rng.choice(1 << 31, size, replace=False).astype(np.int32) * rng.choice([-1, 1], size).astype(np.int32)
+        changed = own[rng.integers(0, size // 5 + 1):]  # similar, or just not
+        sets += [own, np.append(changed, np.int32(7)), changed]
+    rows = pa.record_batch({"tokens": pa.array([s.tolist() for s in sets], pa.list_(pa.int32()))})
+    (sketched,) = ld._sketches(iter([rows]))
+    size = sketched["size"].to_numpy().astype(np.int64)
+    sketch = np.frombuffer(b"".join(sketched["sketch"].to_pylist()), np.uint64).reshape(len(sets), -1)
+    both = [frozenset(s.tolist()) for s in sets]
+    kept = total = 0
+    for a in range(len(sets)):
+        for b in range(a):
+            pair = [b, a]
+            found = ld.may_be_similar(size[pair], sketch[pair], np.array([False, True]), np.array([2, 2])).tolist()
+            assert found[0] == found[1]
+            assert found[0] or 5 * len(both[a] & both[b]) < 4 * len(both[a] | both[b])
+            assert not ld.may_be_similar(size[pair], sketch[pair], np.array([True, False]), np.array([2, 2])).any()
+            kept, total = kept + found[0], total + 1
+    assert kept < total / 10
