@@ -27,8 +27,8 @@ def export_fact_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_fact_csv_single_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact exported as exactly one headerless CSV data file, read back."""
     path = new_run_dir(spark, "fact_csv_single")
-    csv_io.write_headerless_csv(fact_of(spark, base_dir), path, num_files=1)
-    return csv_io.read_headerless_csv(spark, path, FACT_SCHEMA)
+    csv_io.write_one_csv_file(fact_of(spark, base_dir), path)
+    return csv_io.read_large_csv_file(spark, path, FACT_SCHEMA)
 
 
 def fact_csv_autodetect(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,11 +11,25 @@ columns.  The one loss left is that an empty string reads back as NULL.
 
 from __future__ import annotations
 
+import os
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sonora.sources.split_csv import csv_fields
+from sonora.session import delete_folder, new_run_dir
+from sonora.sources.split_csv import PART_BYTES, csv_fields, csv_records, file_parts, files_of
+
+# The functions below run in Python workers; ship them by value, so that
+# executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_COPY_BYTES = 1 << 20
 
 WRITE_OPTIONS = {
     "header": "false",
@@ -47,6 +61,46 @@ def write_headerless_csv(df: DataFrame, path: str, num_files: int | None = None)
     out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def write_one_csv_file(df: DataFrame, path: str, part_bytes: int = PART_BYTES) -> None:
+    """Write ``df`` as exactly one headerless CSV file in the new folder ``path``.
+
+    On disks that all workers share, many tasks write the rows into files of
+    their own and then copy these side by side into the one file, which gets its
+    name when it is whole.  Other storage lets only one task write a file.
+    """
+    spark = df.sparkSession
+    files, folder = FileSystem.from_uri(path)
+    if not isinstance(files, LocalFileSystem):
+        write_headerless_csv(df, path, num_files=1)
+        return
+    pieces = new_run_dir(spark, "csv-pieces")
+    write_headerless_csv(df, pieces)
+    found = sorted(files_of(pieces)[1])
+    place, size = {}, 0
+    for name, length in found:
+        place[name], size = size, size + length
+    os.makedirs(folder)
+    unfinished = os.path.join(folder, "_unfinished")
+    with open(unfinished, "xb") as file:
+        file.truncate(size)
+
+    def copied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                with open(row["path"], "rb") as piece, open(unfinished, "r+b") as whole:
+                    piece.seek(row["begin"])
+                    whole.seek(place[row["path"]] + row["begin"])
+                    for at in range(row["begin"], row["end"], _COPY_BYTES):
+                        whole.write(piece.read(min(_COPY_BYTES, row["end"] - at)))
+            yield batch.select(["begin", "end"])
+
+    done = file_parts(spark, found, part_bytes).mapInArrow(copied, "begin long, end long").agg(F.sum(F.col("end") - F.col("begin"))).first()[0]
+    if (done or 0) != size:
+        raise OSError(f"{done} of {size} bytes were written to {unfinished}")
+    os.rename(unfinished, os.path.join(folder, "part-00000.csv"))
+    delete_folder(spark, pieces)
+
+
 def register_csv_table(spark: SparkSession, table: str, path: str, schema: StructType) -> DataFrame:
     """Register headerless CSV files as an unmanaged table whose columns bind by position."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
@@ -80,6 +134,15 @@ def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> D
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
+def read_large_csv_file(spark: SparkSession, path: str, schema: StructType, part_bytes: int = PART_BYTES) -> DataFrame:
+    """As ``read_headerless_csv``, but many tasks read one file."""
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    # The parser drops a byte order mark at the start of a text, so an empty field goes first.
+    record = F.concat(F.lit(","), "record")
+    row = F.from_csv(record, f"`_first` string, {columns}", READ_OPTIONS).alias("row")
+    return csv_records(spark, path, part_bytes).select(row).select(*[F.col("row")[field.name].alias(field.name) for field in schema])
+
+
 def read_catalog_csv(spark: SparkSession, path: str, columns: list[tuple[str, str]]) -> DataFrame:
     """Read CSV files with a header row, binding values to ``columns`` by header name.
 

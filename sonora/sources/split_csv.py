@@ -1,4 +1,4 @@
-"""Plain CSV files with a header, each read by many tasks.
+"""Plain CSV files, each read by many tasks.
 
 A line break ends a record only if it lies outside quotes, which a task can't
 know from its own part of a file.  So the quotes of all parts are counted
@@ -14,24 +14,30 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sonora.sources.archives import LONGEST_FIELD
 
+# The functions below run in Python workers; ship them by value, so that
+# executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Bytes of a file that one task reads.
 PART_BYTES = 64 << 20
 
 _READ_BYTES = 1 << 20
 
 
-def _files(path: str) -> tuple[FileSystem, list[tuple[str, int]]]:
+def files_of(path: str) -> tuple[FileSystem, list[tuple[str, int]]]:
     """The file system, and path and size of the file or of the folder's files; hidden ones are left out."""
     files, root = FileSystem.from_uri(path)
     info = files.get_file_info(root)
@@ -87,16 +93,16 @@ def records_of_part(file: BinaryIO, begin: int, end: int, inside: bool) -> bytes
     return data[start:]
 
 
-def csv_fields(spark: SparkSession, path: str, names: list[str], part_bytes: int = PART_BYTES) -> DataFrame:
-    """(source, fields): every record's fields as text in the order of ``names``, found by header, and where it came from.
-
-    A file without one of the names, or a record of another length than its header, fails the job.
-    """
-    files, found = _files(path)
-    listed = spark.createDataFrame(found, "path string, size long")
+def file_parts(spark: SparkSession, found: list[tuple[str, int]], part_bytes: int = PART_BYTES) -> DataFrame:
+    """(path, begin, end): files, given with their sizes, in parts that one task each should take."""
+    listed = spark.createDataFrame(found, "path string, size long").where("size > 0")
     parts = listed.select("path", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(part_bytes).cast("long"))).alias("begin"))
-    parts = parts.select("path", "begin", F.least("size", F.col("begin") + part_bytes).alias("end"))
     tasks = max(1, sum(-(-size // part_bytes) for _, size in found))
+    return parts.select("path", "begin", F.least("size", F.col("begin") + part_bytes).alias("end")).repartition(tasks)
+
+
+def _quoted_parts(spark: SparkSession, files: FileSystem, found: list[tuple[str, int]], part_bytes: int) -> DataFrame:
+    """(path, begin, end, inside): parts of files, and whether each begins inside quotes."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,6 +114,37 @@ def csv_fields(spark: SparkSession, path: str, names: list[str], part_bytes: int
                     quotes.append(sum(file.read(size).count(b'"') for size in sizes))
             yield batch.append_column("quotes", pa.array(quotes, pa.int64()))
 
+    quotes = file_parts(spark, found, part_bytes).mapInArrow(counted, "path string, begin long, end long, quotes long")
+    earlier = Window.partitionBy("path").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    inside = quotes.select("path", "begin", "end", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1).alias("inside"))
+    return inside.repartition(max(1, sum(-(-size // part_bytes) for _, size in found)))
+
+
+def csv_records(spark: SparkSession, path: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """(record): the text of every record of files without a header."""
+    files, found = files_of(path)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with files.open_input_file(row["path"]) as file:
+                data = records_of_part(file, row["begin"], row["end"], row["inside"])
+            ends = record_ends(data, False).tolist()
+            if data and (not ends or ends[-1] < len(data)):
+                ends.append(len(data) + 1)  # the last line of a file may lack its line break
+            begins = [0, *ends[:-1]]
+            for at in range(0, len(ends), 4096):
+                yield pa.RecordBatch.from_pydict({"record": [data[a:b - 1].decode() for a, b in zip(begins[at:at + 4096], ends[at:at + 4096])]})
+
+    return _quoted_parts(spark, files, found, part_bytes).mapInArrow(cut, "record string")
+
+
+def csv_fields(spark: SparkSession, path: str, names: list[str], part_bytes: int = PART_BYTES) -> DataFrame:
+    """(source, fields): every record's fields as text in the order of ``names``, found by header, and where it came from.
+
+    A file without one of the names, or a record of another length than its header, fails the job.
+    """
+    files, found = files_of(path)
+
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(LONGEST_FIELD)
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -130,10 +167,7 @@ def csv_fields(spark: SparkSession, path: str, names: list[str], part_bytes: int
                     some = []
             yield _batch(source, some)
 
-    quotes = parts.repartition(tasks).mapInArrow(counted, "path string, begin long, end long, quotes long")
-    earlier = Window.partitionBy("path").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
-    inside = quotes.select("path", "begin", "end", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1).alias("inside"))
-    return inside.repartition(tasks).mapInArrow(parsed, "source string, fields array<string>")
+    return _quoted_parts(spark, files, found, part_bytes).mapInArrow(parsed, "source string, fields array<string>")
 
 
 def _batch(source: str, rows: list[list[str | None]]) -> pa.RecordBatch:

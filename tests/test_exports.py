@@ -6,6 +6,7 @@ import glob
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from sonora.operators.fact import build_fact
 from sonora.plans.exports import export_fact_job
@@ -48,6 +49,31 @@ def test_single_file_export(spark, scratch_dir):
     assert _rows(csv_io.read_headerless_csv(spark, f"{scratch_dir}/one", FACT_SCHEMA)) == _rows(canon(fact))
 
 
+def test_many_tasks_write_and_read_one_file(spark, scratch_dir):
+    # Made-up names with line ends of other systems, a byte order mark and a backslash before a quote.
+    extra = [track_row(f"{start}t{i}", name, 1, "['a1']", "2001", 0.5) for i, (start, name) in enumerate([("", "a\r\nb\r"), ("\ufeff", "x"), ("", "\\"), ("", '\\"')])]
+    fact = tricky_fact(spark).union(build_fact(spark.createDataFrame(extra, TRACKS_SCHEMA), edge_artists(spark))).repartition(5)
+    for part_bytes in (50, 1000, csv_io.PART_BYTES):
+        path = f"{scratch_dir}/shared-{part_bytes}"
+        csv_io.write_one_csv_file(fact, path, part_bytes)
+        assert len(glob.glob(f"{path}/*")) == len(glob.glob(f"{path}/part-*")) == 1
+        back = csv_io.read_large_csv_file(spark, path, FACT_SCHEMA, part_bytes)
+        assert back.schema == FACT_SCHEMA
+        assert _rows(back) == _rows(canon(fact))
+        assert (back.rdd.getNumPartitions() > 5) == (part_bytes == 50)
+    csv_io.write_one_csv_file(fact.limit(0), f"{scratch_dir}/empty")
+    assert len(glob.glob(f"{scratch_dir}/empty/part-*")) == 1
+    assert csv_io.read_large_csv_file(spark, f"{scratch_dir}/empty", FACT_SCHEMA).count() == 0
+
+
+def test_malformed_record_fails_large_read(spark, scratch_dir):
+    with open(f"{scratch_dir}/bad.csv", "w") as f:
+        f.write("x,1\ny,notanumber\n")
+    schema = StructType([StructField("a", StringType()), StructField("b", LongType())])
+    with pytest.raises(Exception):
+        csv_io.read_large_csv_file(spark, f"{scratch_dir}/bad.csv", schema).collect()
+
+
 def test_malformed_record_fails_read(spark, scratch_dir):
     path = f"{scratch_dir}/bad"
     with open(f"{scratch_dir}/bad.csv", "w") as f:
